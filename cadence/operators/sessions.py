@@ -28,10 +28,15 @@ def event_gaps(
     by: Sequence[str] = ("listener_id",),
     item: str = "song_name",
     ts: str = "event_time",
-    tiebreak: str = "event_id",
+    tiebreak: Sequence[str] = ("event_id", "event_post_ts"),
 ) -> DataFrame:
-    """Add ``gap_us``: microseconds since the previous event of the same (by, item, date)."""
-    order = Window.partitionBy(*by, item, "date").orderBy(ts, tiebreak)
+    """Add ``gap_us``: microseconds since the previous event of the same (by, item, date).
+
+    Events are ordered by ``ts`` and then by the ``tiebreak`` columns present,
+    so among re-sent copies the earliest arrival comes first.
+    """
+    ties = [c for c in tiebreak if c in events.columns]
+    order = Window.partitionBy(*by, item, "date").orderBy(ts, *ties)
     micros = F.unix_micros(F.col(ts))
     return events.withColumn("gap_us", micros - F.lag(micros).over(order))
 
@@ -52,7 +57,7 @@ def sessionize(
     by: Sequence[str] = ("listener_id",),
     item: str = "song_name",
     ts: str = "event_time",
-    tiebreak: str = "event_id",
+    tiebreak: Sequence[str] = ("event_id", "event_post_ts"),
     gap_minutes: int = 5,
 ) -> DataFrame:
     """Gaps and start flags for events that already carry ``ts`` and ``date``."""

@@ -23,7 +23,7 @@ dated AS (SELECT *, CAST(event_time AS DATE) AS date FROM parsed)
 _SESSIONS = r"""
 gaps AS (
   SELECT *, epoch_us(event_time) - lag(epoch_us(event_time))
-           OVER (PARTITION BY {keys} song_name, date ORDER BY event_time, event_id) AS gap_us
+           OVER (PARTITION BY {keys} song_name, date ORDER BY event_time, event_id, event_post_ts) AS gap_us
   FROM dated WHERE song_name IS NOT NULL AND event_time IS NOT NULL
 ),
 flags AS (SELECT *, (gap_us IS NULL OR gap_us > 300000000) AS new_session FROM gaps)
@@ -117,3 +117,10 @@ SELECT event_id, listener_id, received_ts,
   CASE WHEN regexp_full_match(received_ts, '\s*') THEN 'blank' ELSE 'unparseable' END AS reason
 FROM dated WHERE received_ts IS NOT NULL AND event_time IS NULL"""
 )
+
+# Session table of the cleaning job; among re-sent copies the earliest arrival is kept.
+CLEAN_ACTIVITY_SQL = (
+    "WITH " + PARSED_EVENTS_SQL + "," + LISTENER_SESSIONS_SQL
+    + "SELECT event_id, listener_id, song_name, artist_name, event_type, event_time AS event_ts, event_post_ts, "
+    + "date, gap_us FROM flags WHERE new_session"
+)
