@@ -124,3 +124,9 @@ CLEAN_ACTIVITY_SQL = (
     + "SELECT event_id, listener_id, song_name, artist_name, event_type, event_time AS event_ts, event_post_ts, "
     + "date, gap_us FROM flags WHERE new_session"
 )
+
+# Session starts as a streaming job emits them (the start row is the lowest event id at that time).
+STREAMING_SESSION_STARTS_SQL = (
+    "WITH " + PARSED_EVENTS_SQL + "," + LISTENER_SESSIONS_SQL
+    + "SELECT event_id, listener_id, song_name, event_time AS event_ts, date FROM flags WHERE new_session"
+)
