@@ -24,16 +24,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp_text(text: Column | str) -> Column:
-    """UTC instant of accepted timestamp text; null for null or rejected text."""
+    """UTC instant of accepted timestamp text; null for null or rejected text.
+
+    The regular expression fixes the accepted shape; Spark's own string to
+    timestamp cast then reads the value (and rejects impossible dates such as
+    month 13 or February 30).  Text without a zone gets 'Z', so it is read as
+    UTC whatever the session time zone.
+    """
     s = _col(text)
-    canonical = F.concat(
-        F.substring(s, 1, 10),
-        F.lit(" "),
-        F.substring(s, 12, 64),
-        F.when(s.rlike(ZONE_SUFFIX), F.lit("")).otherwise(F.lit("Z")),
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(s.rlike(ACCEPTED_TIMESTAMP), parsed)
+    zoned = F.when(s.rlike(ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(ACCEPTED_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
 def timestamp_status(text: Column | str, parsed: Column | str) -> Column:
