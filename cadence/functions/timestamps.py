@@ -32,10 +32,15 @@ def parse_timestamp_text(text: Column | str) -> Column:
     UTC whatever the session time zone.
     """
     s = _col(text)
-    zoned = F.when(s.rlike(ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    zoned = F.when(_has_zone(s), s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ACCEPTED_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
+def _has_zone(s: Column) -> Column:
+    """For text of the accepted shape: ends in 'Z' or in a +hh:mm/-hh:mm offset."""
+    return (F.substring(s, -1, 1) == "Z") | F.substring(s, -6, 1).isin("+", "-")
+
+
 def timestamp_status(text: Column | str, parsed: Column | str) -> Column:
     """'ok' when parsed, 'null' when the text is null, else 'invalid'."""
     s, t = _col(text), _col(parsed)

@@ -61,7 +61,7 @@ def sessionize(
     gap_minutes: int = 5,
 ) -> DataFrame:
     """Gaps and start flags for events that already carry ``ts`` and ``date``."""
-    kept = events.dropna(subset=[item, ts, "date"])
+    kept = events.dropna(subset=[item, ts])  # the date is null exactly when the time is
     return session_start_flags(event_gaps(kept, by, item, ts, tiebreak), gap_minutes)
 
 
