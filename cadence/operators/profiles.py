@@ -28,22 +28,23 @@ GAP_BUCKETS = [
 ]
 
 
-def activity_totals(events: DataFrame, starts: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
+def activity_totals(events: DataFrame, daily: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Events, sessions, active dates, first/last date and session share per series.
 
+    ``daily`` holds session counts per (by, date), one row per active date.
     Series without sessions get 0 sessions, null dates and share 0.  The total
     for the share is one scalar computed from the per-series table.
     """
     n_events = events.groupBy(*by).agg(F.count(F.lit(1)).alias("n_events"))
-    per = starts.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_sessions"),
-        F.count_distinct("date").alias("active_dates"),
+    per = daily.groupBy(*by).agg(
+        F.sum("session_count").alias("n_sessions"),
+        F.count(F.lit(1)).alias("active_dates"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
     joined = n_events.join(per, list(by), "left").checkpoint(eager=True)
     total = joined.agg(F.sum("n_sessions")).first()[0] or 0
-    sessions = F.coalesce(F.col("n_sessions"), F.lit(0))
+    sessions = F.coalesce(F.col("n_sessions"), F.lit(0)).cast("bigint")
     share = sessions / F.lit(total) if total else F.lit(0.0)
     return joined.select(
         *by,
@@ -56,9 +57,12 @@ def activity_totals(events: DataFrame, starts: DataFrame, by: Sequence[str] = ("
     )
 
 
-def top_items(starts: DataFrame, by: Sequence[str] = ("listener_id",), item: str = "song_name", k: int = 10) -> DataFrame:
-    """Each series' ``k`` items with the most sessions; ties by item in binary order."""
-    counts = starts.groupBy(*by, item).agg(F.count(F.lit(1)).alias("n_sessions"))
+def top_items(item_days: DataFrame, by: Sequence[str] = ("listener_id",), item: str = "song_name", k: int = 10) -> DataFrame:
+    """Each series' ``k`` items with the most sessions; ties by item in binary order.
+
+    ``item_days`` holds session counts per (by, item, date).
+    """
+    counts = item_days.groupBy(*by, item).agg(F.sum("session_count").cast("bigint").alias("n_sessions"))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("n_sessions").desc(), F.col(item)))
     ranked = counts.withColumn("song_rank", rank).where(F.col("song_rank") <= k)
     return ranked.select(*by, F.col("song_rank").cast("int"), item, "n_sessions")
@@ -129,14 +133,15 @@ def gap_histogram(gaps: DataFrame) -> DataFrame:
     )
 
 
-def heavy_items(starts: DataFrame, item: str = "song_name", min_share: float = 0.001) -> DataFrame:
+def heavy_items(item_days: DataFrame, item: str = "song_name", min_share: float = 0.001) -> DataFrame:
     """Items holding at least ``min_share`` of all sessions, with their session counts.
 
-    Counts are exact: the grouped count aggregates partially on every task, so
-    even a huge catalogue shuffles one row per item and task, and an exact
-    count meets any over-estimate bound.
+    ``item_days`` holds session counts per (series, item, date).  Counts are
+    exact: the grouped sum aggregates partially on every task, so even a huge
+    catalogue shuffles one row per item and task, and an exact count meets any
+    over-estimate bound.
     """
-    counts = starts.groupBy(item).agg(F.count(F.lit(1)).alias("est_sessions")).checkpoint(eager=True)
+    counts = item_days.groupBy(item).agg(F.sum("session_count").cast("bigint").alias("est_sessions")).checkpoint(eager=True)
     total = counts.agg(F.sum("est_sessions")).first()[0] or 0
     return counts.where(F.col("est_sessions") >= F.lit(min_share * total))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def event_gaps(
@@ -68,3 +69,44 @@ def sessionize(
 def daily_session_counts(starts: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Number of session starts per (by, date); dates without a start have no row."""
     return starts.groupBy(*by, "date").agg(F.count(F.lit(1)).alias("session_count"))
+
+
+def session_start_counts(
+    events: DataFrame,
+    by: Sequence[str] = ("listener_id",),
+    item: str = "song_name",
+    ts: str = "event_time",
+    gap_minutes: int = 5,
+    chunk_minutes: int = 60,
+) -> DataFrame:
+    """Number of session starts per (by, item, date), robust to hot groups and piles of copies.
+
+    Only distinct event times decide session starts (a copy or a same-time
+    event has gap 0), so events are first reduced to distinct times with a
+    map-side partial aggregation: repeated rows collapse before any shuffle.
+    The gap window is then keyed by (by, item, date, time chunk), so one hot
+    song-day spreads over up to ``24 * 60 / chunk_minutes`` tasks; the first
+    time of each chunk is compared with the last time of the previous
+    non-empty chunk, taken from a small per-chunk table.  The result equals
+    counting ``keep_session_starts`` rows per group.
+    """
+    limit = gap_minutes * MICROS_PER_MINUTE
+    chunk_us = chunk_minutes * MICROS_PER_MINUTE
+    group = [*by, item, "date"]
+    t = F.unix_micros(F.col(ts))
+    times = (
+        events.where(F.col(item).isNotNull() & F.col(ts).isNotNull())
+        .select(*group, t.alias("_t"))
+        .withColumn("_chunk", F.floor(F.pmod(F.col("_t"), F.lit(MICROS_PER_DAY)) / F.lit(chunk_us)).cast("int"))
+        .distinct()
+    )
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t")
+    gaps = times.withColumn("_gap", F.col("_t") - F.lag("_t").over(in_chunk))
+    chunks = gaps.groupBy(*group, "_chunk").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.count(F.when(F.col("_gap") > limit, F.lit(1))).alias("_inner"),
+    )
+    prev = F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
+    opens = F.when(prev.isNull() | (F.col("_first") - prev > limit), F.lit(1)).otherwise(F.lit(0))
+    return chunks.withColumn("_n", F.col("_inner") + opens).groupBy(*group).agg(F.sum("_n").alias("session_count"))

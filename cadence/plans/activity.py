@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import cleaning, features, sessions
+from cadence.operators import cleaning, features
 from cadence.plans import pipelines
 from cadence.sources.sinks import output_dir, write_and_reload, write_parquet
 from cadence.sources.tables import read_day_calendar, read_drop_columns, read_play_events
@@ -178,11 +178,10 @@ def clean_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_session_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: write and return the per-listener daily count table."""
+    """Job: validate the drop list, quarantine bad times, write and return the per-listener daily counts."""
     events = read_play_events(spark, folder)
-    drop_list = read_drop_columns(spark, folder)
-    starts = pipelines.clean_activity(events, drop_list)
-    counts = sessions.daily_session_counts(starts, LISTENER)
+    kept = cleaning.drop_listed_columns(events, read_drop_columns(spark, folder))
+    counts = pipelines.daily_counts(kept, LISTENER)
     out = output_dir(spark, "daily_session_counts")
     write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
     return write_and_reload(spark, counts, f"{out}/counts")

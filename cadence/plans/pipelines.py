@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cadence.functions.timestamps import parse_timestamp_text, utc_date
 from cadence.operators.cleaning import bad_timestamps, drop_listed_columns, rename_event_time, with_event_time
 from cadence.operators.features import calendar_dates, daily_features
-from cadence.operators.sessions import daily_session_counts, keep_session_starts, sessionize
+from cadence.operators.sessions import keep_session_starts, session_start_counts, sessionize
 
 SESSION_TABLE_COLUMNS = [
     "event_id",
@@ -40,10 +41,16 @@ def session_starts(events: DataFrame, by: Sequence[str] = ("listener_id",)) -> D
     return keep_session_starts(session_events(events, by))
 
 
+def item_day_counts(events: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """Session starts per (by, song, UTC date) from the raw log, robust to hot groups and copies."""
+    parsed = with_event_time(events.select(*by, "song_name", "received_ts"))
+    return session_start_counts(parsed, by, "song_name")
+
+
 def daily_counts(events: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Sessions per (by, UTC date) straight from the raw log."""
-    starts = session_starts(events.select(*by, "event_id", "song_name", "received_ts"), by)
-    return daily_session_counts(starts, by)
+    per_item = item_day_counts(events, by)
+    return per_item.groupBy(*by, "date").agg(F.sum("session_count").alias("session_count"))
 
 
 def feature_table(

@@ -12,21 +12,21 @@ from cadence.sources.tables import read_play_events
 from cadence.workspace import checkpoint_root
 
 
-def _starts(spark: SparkSession, folder: str) -> DataFrame:
-    events = read_play_events(spark, folder).select("event_id", "listener_id", "song_name", "received_ts")
-    return pipelines.session_starts(events, LISTENER)
+def _item_days(spark: SparkSession, folder: str) -> DataFrame:
+    return pipelines.item_day_counts(read_play_events(spark, folder), LISTENER)
 
 
 def listener_activity_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-listener events, sessions, active dates and share of all sessions."""
     checkpoint_root(spark)
     events = read_play_events(spark, folder).select("listener_id")
-    return profiles.activity_totals(events, _starts(spark, folder), LISTENER)
+    daily = _item_days(spark, folder).groupBy("listener_id", "date").agg(F.sum("session_count").alias("session_count"))
+    return profiles.activity_totals(events, daily, LISTENER)
 
 
 def top_songs_per_listener(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's ten songs with the most sessions."""
-    return profiles.top_items(_starts(spark, folder), LISTENER, "song_name", 10)
+    return profiles.top_items(_item_days(spark, folder), LISTENER, "song_name", 10)
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def session_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def approx_song_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Songs holding at least 0.1% of all sessions, with their session counts."""
     checkpoint_root(spark)
-    return profiles.heavy_items(_starts(spark, folder), "song_name", 0.001)
+    return profiles.heavy_items(_item_days(spark, folder), "song_name", 0.001)
 
 
 def approx_daily_distinct_songs(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,18 +15,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when unset in local mode."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    """Return the shared checkpoint folder; a local-mode session without one gets a temporary folder."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="cadence-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="cadence-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -12,7 +12,14 @@ def _plan(df) -> str:
 def test_daily_counts_read_only_needed_columns(spark, data_root):
     plan = _plan(activity.daily_session_counts(spark, f"{data_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<event_id:bigint,listener_id:bigint,song_name:string,received_ts:string>" in scan
+    assert "ReadSchema: struct<listener_id:bigint,song_name:string,received_ts:string>" in scan
+
+
+def test_copies_collapse_before_the_first_shuffle(spark, data_root):
+    plan = _plan(activity.daily_session_counts(spark, f"{data_root}/sf0.001"))
+    first_exchange = plan.index("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[first_exchange:]
+    assert plan.rindex("HashAggregate") > first_exchange
 
 
 def test_feature_plan_has_no_python_and_no_global_window(spark, data_root):
