@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.calendar import WEEK_DAYS
 from cadence.functions.timestamps import format_family, has_fraction, parse_timestamp_text, utc_date
 
 MICROS_PER_SECOND = 1_000_000
@@ -27,6 +28,17 @@ GAP_BUCKETS = [
     (">30m", lambda g: g > 1800),
 ]
 
+# Session-length buckets, in order: label and test on the span from first to last event in seconds.
+LENGTH_BUCKETS = [
+    ("0", lambda d: d == 0),
+    ("(0,1m]", lambda d: (d > 0) & (d <= 60)),
+    ("(1m,5m]", lambda d: (d > 60) & (d <= 300)),
+    ("(5m,15m]", lambda d: (d > 300) & (d <= 900)),
+    ("(15m,30m]", lambda d: (d > 900) & (d <= 1800)),
+    ("(30m,1h]", lambda d: (d > 1800) & (d <= 3600)),
+    (">1h", lambda d: d > 3600),
+]
+
 
 def activity_totals(events: DataFrame, daily: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Events, sessions, active dates, first/last date and session share per series.
@@ -112,11 +124,11 @@ def timestamp_formats(events: DataFrame, text: str = "received_ts") -> DataFrame
     )
 
 
-def gap_bucket(gap_us: Column) -> tuple[Column, Column]:
-    """Label and 1-based position of a gap in :data:`GAP_BUCKETS`."""
+def gap_bucket(gap_us: Column, buckets=GAP_BUCKETS) -> tuple[Column, Column]:
+    """Label and 1-based position of a microsecond span in ``buckets`` (default :data:`GAP_BUCKETS`)."""
     seconds = gap_us.cast("decimal(20,6)") / MICROS_PER_SECOND
     label = pos = None
-    for i, (name, test) in enumerate(GAP_BUCKETS, start=1):
+    for i, (name, test) in enumerate(buckets, start=1):
         cond = test(seconds)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
         pos = F.when(cond, F.lit(i)) if pos is None else pos.when(cond, F.lit(i))
@@ -151,3 +163,45 @@ def daily_distinct_items(events: DataFrame, item: str = "song_name", rsd: float
     return events.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct(item, rsd).alias("distinct_songs")
     )
+
+
+def session_length_profile(sessions: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """Per series and length bucket: sessions, events and the mean and largest size and span.
+
+    ``sessions`` holds one row per session with ``n_events`` and ``duration_us``
+    (first to last event).  The result is a histogram of at most
+    ``len(LENGTH_BUCKETS)`` rows per series, aggregated partially before its
+    shuffle, so no task ever holds one series' sessions.  Empty buckets have no row.
+    """
+    label, pos = gap_bucket(F.col("duration_us"), LENGTH_BUCKETS)
+    per_minute = F.lit(60.0 * MICROS_PER_SECOND)
+    return sessions.groupBy(*by, label.alias("bucket"), pos.alias("bucket_pos")).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("n_events").alias("n_events"),
+        F.avg("n_events").alias("mean_events"),
+        F.max("n_events").alias("max_events"),
+        (F.avg("duration_us") / per_minute).alias("mean_minutes"),
+        (F.max("duration_us") / per_minute).alias("max_minutes"),
+    )
+
+
+def weekly_rhythm(hour_starts: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """Per series, UTC day of week and UTC hour: session starts and the dates with any.
+
+    ``hour_starts`` holds session starts per (by, item, date, ``chunk``) with
+    the chunk being the UTC hour.  Day names come from the date itself
+    (Monday = 1).  Starts first sum per (series, date, hour), then per weekday
+    cell, both partially aggregated; cells without a start have no row.
+    """
+    per_date = (
+        hour_starts.where(F.col("session_count") > 0)
+        .groupBy(*by, "date", F.col("chunk").alias("hour"))
+        .agg(F.sum("session_count").alias("n"))
+    )
+    day_pos = (F.dayofweek("date") + F.lit(5)) % F.lit(7) + F.lit(1)
+    names = F.array(*[F.lit(d) for d in WEEK_DAYS])
+    return (
+        per_date.withColumn("day_pos", day_pos)
+        .groupBy(*by, F.element_at(names, F.col("day_pos")).alias("day_of_week"), "day_pos", "hour")
+        .agg(F.sum("n").cast("bigint").alias("n_sessions"), F.count(F.lit(1)).alias("n_dates"))
+    )

@@ -71,7 +71,47 @@ def daily_session_counts(starts: DataFrame, by: Sequence[str] = ("listener_id",)
     return starts.groupBy(*by, "date").agg(F.count(F.lit(1)).alias("session_count"))
 
 
-def session_start_counts(
+def _chunked_times(
+    events: DataFrame, group: Sequence[str], item: str, ts: str, chunk_minutes: int, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Distinct (group, extra, epoch micros) rows with ``_chunk``: time of day // chunk length."""
+    t = F.unix_micros(F.col(ts))
+    chunk_us = chunk_minutes * MICROS_PER_MINUTE
+    return (
+        events.where(F.col(item).isNotNull() & F.col(ts).isNotNull())
+        .select(*group, *extra, t.alias("_t"))
+        .withColumn("_chunk", F.floor(F.pmod(F.col("_t"), F.lit(MICROS_PER_DAY)) / F.lit(chunk_us)).cast("int"))
+        .distinct()
+    )
+
+
+def _chunk_starts(
+    times: DataFrame, group: Sequence[str], limit: int, ties: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``_open`` (gap inside the chunk over ``limit``) and per-chunk start counts.
+
+    Rows are ordered by time, then by ``ties``, which must make the order total
+    so that every window over the chunk sees the same sequence.
+
+    The per-chunk table holds ``_inner`` (starts after the chunk's first time),
+    ``_opens`` (1 when the chunk's first time starts a session: first chunk of
+    the group, or more than ``limit`` after the previous non-empty chunk's last
+    time) and ``_n`` = ``_inner + _opens``.  It has at most one row per chunk.
+    """
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", *ties)
+    rows = times.withColumn("_open", (F.col("_t") - F.lag("_t").over(in_chunk)) > limit)
+    chunks = rows.groupBy(*group, "_chunk").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.count(F.when(F.col("_open"), F.lit(1))).alias("_inner"),
+    )
+    prev = F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
+    opens = F.when(prev.isNull() | (F.col("_first") - prev > limit), F.lit(1)).otherwise(F.lit(0))
+    chunks = chunks.withColumn("_opens", opens).withColumn("_n", F.col("_inner") + F.col("_opens"))
+    return rows, chunks
+
+
+def session_start_chunks(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
     item: str = "song_name",
@@ -79,34 +119,72 @@ def session_start_counts(
     gap_minutes: int = 5,
     chunk_minutes: int = 60,
 ) -> DataFrame:
-    """Number of session starts per (by, item, date), robust to hot groups and piles of copies.
+    """Session starts per (by, item, date, ``chunk``), the chunk being the UTC time of day // ``chunk_minutes``.
 
     Only distinct event times decide session starts (a copy or a same-time
     event has gap 0), so events are first reduced to distinct times with a
     map-side partial aggregation: repeated rows collapse before any shuffle.
-    The gap window is then keyed by (by, item, date, time chunk), so one hot
+    The gap window is then keyed by (by, item, date, chunk), so one hot
     song-day spreads over up to ``24 * 60 / chunk_minutes`` tasks; the first
     time of each chunk is compared with the last time of the previous
-    non-empty chunk, taken from a small per-chunk table.  The result equals
-    counting ``keep_session_starts`` rows per group.
+    non-empty chunk, taken from a small per-chunk table.  A start is counted
+    in the chunk holding its time, so with 60-minute chunks the chunk is the
+    UTC hour of the start.  Non-empty chunks without a start have count 0.
+    """
+    group = [*by, item, "date"]
+    _, chunks = _chunk_starts(_chunked_times(events, group, item, ts, chunk_minutes), group, gap_minutes * MICROS_PER_MINUTE)
+    return chunks.select(*group, F.col("_chunk").alias("chunk"), F.col("_n").alias("session_count"))
+
+
+def session_start_counts(
+    events: DataFrame,
+    by: Sequence[str] = ("listener_id",),
+    item: str = "song_name",
+    ts: str = "event_time",
+    gap_minutes: int = 5,
+    chunk_minutes: int = 60,
+) -> DataFrame:
+    """Number of session starts per (by, item, date), robust to hot groups and piles of copies.
+
+    Sums :func:`session_start_chunks`; equals counting ``keep_session_starts``
+    rows per group.
+    """
+    chunks = session_start_chunks(events, by, item, ts, gap_minutes, chunk_minutes)
+    return chunks.groupBy(*by, item, "date").agg(F.sum("session_count").alias("session_count"))
+
+
+def session_lengths(
+    events: DataFrame,
+    by: Sequence[str] = ("listener_id",),
+    item: str = "song_name",
+    ts: str = "event_time",
+    key: str = "event_id",
+    gap_minutes: int = 5,
+    chunk_minutes: int = 60,
+) -> DataFrame:
+    """One row per session: (by, item, date, ``session_no``), ``n_events``, ``start_us``, ``duration_us``.
+
+    Events are distinct (``key``, time) pairs, so copies of a row count once.
+    Sessions are numbered 1, 2, ... per (by, item, date) in time order without
+    one window over the whole group: within a chunk, a row's number is the
+    starts of all earlier chunks, plus the chunk's own opening start, plus the
+    starts inside the chunk up to the row.  A chunk that does not open
+    continues the previous chunk's last session, so sessions crossing chunk
+    borders come out whole.  The per-chunk offsets come from the small
+    per-chunk table; the grouped sizes aggregate partially before their shuffle.
     """
     limit = gap_minutes * MICROS_PER_MINUTE
-    chunk_us = chunk_minutes * MICROS_PER_MINUTE
     group = [*by, item, "date"]
-    t = F.unix_micros(F.col(ts))
-    times = (
-        events.where(F.col(item).isNotNull() & F.col(ts).isNotNull())
-        .select(*group, t.alias("_t"))
-        .withColumn("_chunk", F.floor(F.pmod(F.col("_t"), F.lit(MICROS_PER_DAY)) / F.lit(chunk_us)).cast("int"))
-        .distinct()
+    rows, chunks = _chunk_starts(_chunked_times(events, group, item, ts, chunk_minutes, [key]), group, limit, [key])
+    before = F.sum("_n").over(
+        Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
-    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t")
-    gaps = times.withColumn("_gap", F.col("_t") - F.lag("_t").over(in_chunk))
-    chunks = gaps.groupBy(*group, "_chunk").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.count(F.when(F.col("_gap") > limit, F.lit(1))).alias("_inner"),
+    offsets = chunks.select(*group, "_chunk", (F.coalesce(before, F.lit(0)) + F.col("_opens")).alias("_base"))
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", key).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rows.withColumn("_k", F.count(F.when(F.col("_open"), F.lit(1))).over(in_chunk))
+    numbered = numbered.join(offsets, [*group, "_chunk"]).withColumn("session_no", F.col("_base") + F.col("_k"))
+    return numbered.groupBy(*group, "session_no").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.min("_t").alias("start_us"),
+        (F.max("_t") - F.min("_t")).alias("duration_us"),
     )
-    prev = F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
-    opens = F.when(prev.isNull() | (F.col("_first") - prev > limit), F.lit(1)).otherwise(F.lit(0))
-    return chunks.withColumn("_n", F.col("_inner") + opens).groupBy(*group).agg(F.sum("_n").alias("session_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import cleaning, profiles
+from cadence.operators import cleaning, profiles, sessions
 from cadence.plans import pipelines
 from cadence.plans.activity import LISTENER
 from cadence.sources.tables import read_play_events
@@ -61,3 +61,17 @@ def approx_daily_distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
     events = read_play_events(spark, folder).select("event_id", "song_name", "received_ts")
     kept = cleaning.drop_null_keys(cleaning.with_event_time(events), ["song_name", "event_time"])
     return profiles.daily_distinct_items(kept, "song_name").select("date", "n_events", F.col("distinct_songs"))
+
+
+def session_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener, sessions by span from first to last event, with events per session."""
+    events = read_play_events(spark, folder).select("event_id", "listener_id", "song_name", "received_ts")
+    lengths = sessions.session_lengths(cleaning.with_event_time(events), LISTENER)
+    return profiles.session_length_profile(lengths, LISTENER)
+
+
+def listener_weekly_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener, session starts by UTC day of week and hour: the table behind a listening heat map."""
+    events = read_play_events(spark, folder).select("listener_id", "song_name", "received_ts")
+    hours = sessions.session_start_chunks(cleaning.with_event_time(events), LISTENER)
+    return profiles.weekly_rhythm(hours, LISTENER)

@@ -78,3 +78,28 @@ d AS (
 )
 SELECT n.event_id, n.n_rows, k.n_versions, k.n_versions = 1 AS exact_only, d.differing
 FROM n JOIN k USING (event_id) JOIN d USING (event_id)"""
+
+SESSION_LENGTH_PROFILE_SQL = "WITH " + PARSED_EVENTS_SQL + """
+, ev AS (SELECT DISTINCT listener_id, song_name, date, event_id, epoch_us(event_time) AS t FROM dated
+         WHERE song_name IS NOT NULL AND event_time IS NOT NULL),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY listener_id, song_name, date ORDER BY t, event_id NULLS FIRST) AS gap FROM ev),
+n AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 300000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY listener_id, song_name, date ORDER BY t, event_id NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g),
+s AS (SELECT listener_id, count(*) AS n_events, max(t) - min(t) AS duration_us FROM n
+      GROUP BY listener_id, song_name, date, session_no),
+b AS (SELECT *, CASE WHEN duration_us = 0 THEN 1 WHEN duration_us <= 60000000 THEN 2 WHEN duration_us <= 300000000 THEN 3
+                     WHEN duration_us <= 900000000 THEN 4 WHEN duration_us <= 1800000000 THEN 5
+                     WHEN duration_us <= 3600000000 THEN 6 ELSE 7 END AS bucket_pos FROM s)
+SELECT listener_id, ['0', '(0,1m]', '(1m,5m]', '(5m,15m]', '(15m,30m]', '(30m,1h]', '>1h'][bucket_pos] AS bucket,
+  bucket_pos::INTEGER AS bucket_pos, count(*) AS n_sessions, sum(n_events)::BIGINT AS n_events,
+  avg(n_events) AS mean_events, max(n_events) AS max_events,
+  avg(duration_us) / 60000000::DOUBLE AS mean_minutes, max(duration_us) / 60000000::DOUBLE AS max_minutes
+FROM b GROUP BY listener_id, bucket_pos"""
+
+LISTENER_WEEKLY_RHYTHM_SQL = _WITH_FLAGS + """
+, s AS (SELECT listener_id, date, hour(event_time) AS hour, count(*) AS n FROM flags WHERE new_session GROUP BY ALL)
+SELECT listener_id,
+  ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][isodow(date)] AS day_of_week,
+  isodow(date)::INTEGER AS day_pos, hour::INTEGER AS hour, sum(n)::BIGINT AS n_sessions, count(*) AS n_dates
+FROM s GROUP BY ALL"""

@@ -41,6 +41,8 @@ CASES = {
     "late_arrival_profile": (profiles.late_arrival_profile, sql_profiles.LATE_ARRIVAL_PROFILE_SQL),
     "timestamp_format_profile": (profiles.timestamp_format_profile, sql_profiles.TIMESTAMP_FORMAT_PROFILE_SQL),
     "session_gap_histogram": (profiles.session_gap_histogram, sql_profiles.SESSION_GAP_HISTOGRAM_SQL),
+    "session_length_profile": (profiles.session_length_profile, sql_profiles.SESSION_LENGTH_PROFILE_SQL),
+    "listener_weekly_rhythm": (profiles.listener_weekly_rhythm, sql_profiles.LISTENER_WEEKLY_RHYTHM_SQL),
 }
 
 
