@@ -85,21 +85,24 @@ def _chunked_times(
     )
 
 
-def _chunk_starts(
-    times: DataFrame, group: Sequence[str], limit: int, ties: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Rows with ``_open`` (gap inside the chunk over ``limit``) and per-chunk start counts.
+def _chunk_rows(times: DataFrame, group: Sequence[str], limit: int, ties: Sequence[str] = ()) -> DataFrame:
+    """Rows with ``_open``: the gap to the previous row of the chunk is over ``limit``.
 
     Rows are ordered by time, then by ``ties``, which must make the order total
     so that every window over the chunk sees the same sequence.
-
-    The per-chunk table holds ``_inner`` (starts after the chunk's first time),
-    ``_opens`` (1 when the chunk's first time starts a session: first chunk of
-    the group, or more than ``limit`` after the previous non-empty chunk's last
-    time) and ``_n`` = ``_inner + _opens``.  It has at most one row per chunk.
     """
     in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", *ties)
-    rows = times.withColumn("_open", (F.col("_t") - F.lag("_t").over(in_chunk)) > limit)
+    return times.withColumn("_open", (F.col("_t") - F.lag("_t").over(in_chunk)) > limit)
+
+
+def _chunk_table(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """Per-chunk start counts, at most one row per chunk.
+
+    ``_inner`` counts starts after the chunk's first time, ``_opens`` is 1 when
+    the chunk's first time starts a session (first chunk of the group, or more
+    than ``limit`` after the previous non-empty chunk's last time) and ``_n`` is
+    ``_inner + _opens``.
+    """
     chunks = rows.groupBy(*group, "_chunk").agg(
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),
@@ -107,8 +110,7 @@ def _chunk_starts(
     )
     prev = F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
     opens = F.when(prev.isNull() | (F.col("_first") - prev > limit), F.lit(1)).otherwise(F.lit(0))
-    chunks = chunks.withColumn("_opens", opens).withColumn("_n", F.col("_inner") + F.col("_opens"))
-    return rows, chunks
+    return chunks.withColumn("_opens", opens).withColumn("_n", F.col("_inner") + F.col("_opens"))
 
 
 def session_start_chunks(
@@ -132,7 +134,8 @@ def session_start_chunks(
     UTC hour of the start.  Non-empty chunks without a start have count 0.
     """
     group = [*by, item, "date"]
-    _, chunks = _chunk_starts(_chunked_times(events, group, item, ts, chunk_minutes), group, gap_minutes * MICROS_PER_MINUTE)
+    limit = gap_minutes * MICROS_PER_MINUTE
+    chunks = _chunk_table(_chunk_rows(_chunked_times(events, group, item, ts, chunk_minutes), group, limit), group, limit)
     return chunks.select(*group, F.col("_chunk").alias("chunk"), F.col("_n").alias("session_count"))
 
 
@@ -172,17 +175,22 @@ def session_lengths(
     continues the previous chunk's last session, so sessions crossing chunk
     borders come out whole.  The per-chunk offsets come from the small
     per-chunk table; the grouped sizes aggregate partially before their shuffle.
+    The numbered rows are checkpointed once (to the session's checkpoint
+    folder), so the scan and its two shuffles are not run again for the
+    per-chunk table; the checkpoint keeps their partitioning.
     """
     limit = gap_minutes * MICROS_PER_MINUTE
     group = [*by, item, "date"]
-    rows, chunks = _chunk_starts(_chunked_times(events, group, item, ts, chunk_minutes, [key]), group, limit, [key])
+    times = _chunked_times(events, group, item, ts, chunk_minutes, [key])
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", key).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _chunk_rows(times, group, limit, [key])
+    rows = rows.withColumn("_k", F.count(F.when(F.col("_open"), F.lit(1))).over(in_chunk)).checkpoint(eager=True)
+    chunks = _chunk_table(rows, group, limit)
     before = F.sum("_n").over(
         Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = chunks.select(*group, "_chunk", (F.coalesce(before, F.lit(0)) + F.col("_opens")).alias("_base"))
-    in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", key).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = rows.withColumn("_k", F.count(F.when(F.col("_open"), F.lit(1))).over(in_chunk))
-    numbered = numbered.join(offsets, [*group, "_chunk"]).withColumn("session_no", F.col("_base") + F.col("_k"))
+    numbered = rows.join(offsets, [*group, "_chunk"]).withColumn("session_no", F.col("_base") + F.col("_k"))
     return numbered.groupBy(*group, "session_no").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("_t").alias("start_us"),
