@@ -37,6 +37,15 @@ def split_words(text: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, f"[{SPACE_CLASS}]+"))
 
 
+def once_per_row(*columns: str) -> Column:
+    """The columns unchanged, computed exactly once for each row.
+
+    Later filters on them stay above this step.  Otherwise the optimizer copies a column's whole
+    expression into the filter, once for every time it is named there.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` once in the shared folder, so later steps restart from files there."""
     checkpoint_root(df.sparkSession)

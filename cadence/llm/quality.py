@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import SPACE_CLASS, cut_lineage, read_documents, split_words, text_or_empty
+from cadence.llm.common import SPACE_CLASS, cut_lineage, once_per_row, read_documents, split_words, text_or_empty
 
 SYMBOLS = "#*$%&|<>"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # Each rule: (name, statistic in SQL, votes good up to, votes bad from).  Between the two it abstains.
 RULES = (
@@ -71,7 +72,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     covered = F.expr(
         "aggregate(transform(places, (p, k) -> least(3, coalesce(get(places, k + 1) - p, 3))), 0L, (a, x) -> a + x)"
     )
-    return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("windows", "repeats", "sorted", "places")
+    done = placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
+    return done.select("doc", once_per_row(*STATISTICS))
 
 
 def with_votes(stats: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -40,8 +41,9 @@ def test_statistics_equal_a_plain_walk(spark):
     assert {r[0]: tuple(r[1:]) for r in rows.collect()} == {i: expected(t) for i, t in enumerate(TEXTS)}
 
 
-def prose(i, n=80):
-    return " ".join(f"{w}{'abcdefghij'[(i * 7 + k * k) % 10]}{'klmnopqrst'[(i + k) % 10]}" for k, w in enumerate(["wor", "text", "li"] * n))
+def prose(i, n=200):
+    rng = random.Random(i)
+    return " ".join("".join(rng.choices("aeiourstln", k=rng.randint(2, 9))) for _ in range(n))
 
 
 def test_noise_goes_and_prose_stays(spark):
