@@ -106,7 +106,7 @@ class VoteModel:
 # Where fitting starts, and what a corpus without votes keeps: most text is good, rules are rarely wrong on it.
 PRIOR_MODEL = VoteModel(0.9, (0.002,) * len(RULES), (0.3,) * len(RULES))
 PRIOR_WEIGHT = 20  # documents that the starting values count for
-MOST_WRONG = 0.02  # largest share of good texts that a rule may be taken to vote bad on
+MOST_WRONG = 0.005  # largest share of good texts that a rule may be taken to vote bad on
 
 
 def fit_votes(voted: DataFrame, steps: int = 50) -> VoteModel:
