@@ -78,3 +78,24 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
         .withColumn(name, F.col("_start") + F.col("_inside"))
         .drop("_part", "_start_part", "_start", "_inside", *[f"_key{i}" for i in range(len(keys))])
     )
+
+
+def components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of the graph with an edge per row of ``links``: ``node`` and ``component``.
+
+    ``component`` is the smallest node reachable.  Nodes without an edge to another are left out.
+    Edges are turned, over and over, towards the smallest neighbour until nothing changes, which
+    takes a number of steps that grows with the logarithm of the component size.
+    """
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
+    edges, seen = cut_lineage(edges), None
+    while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != seen:
+        seen = now
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        up = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = up.groupBy("u").agg(F.min("v").alias("m"))
+        down = up.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = cut_lineage(down.union(least).distinct())
+    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.union(edges.select("v", "v").distinct())
