@@ -167,7 +167,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = with_spans(docs, train_ratios(labelled_samples(docs)))
     return found.select(
         "doc.doc_id",
-        *[F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in FORMATS],
+        *[F.size(F.array_remove(F.transform("base", lambda s: s.kind != k), True)).cast("long").alias(f"n_{k}") for k in FORMATS],
         F.sha2(spans_text("base"), 256).alias("base_sha256"),
         spans_text("spans").alias("spans"),
     )
