@@ -19,7 +19,7 @@ from cadence.llm.common import once_per_row, read_documents, split_words, text_o
 # Kinds in the order that ties at one start take: pattern, capturing group that is measured, fewest characters.
 FORMATS = {
     "assign": (
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6,
+        r"""(?=[apstAPST])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6,
     ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
@@ -65,8 +65,8 @@ def format_spans(text: Column) -> Column:
 def labelled_samples(docs: DataFrame, n: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Labelled strings from ``n`` documents chosen by a hash of doc_id: ``value`` and ``random``.
 
-    Values found by the fixed formats are random; ordinary identifiers are neighbouring words of
-    the same texts written as snake_case, CONSTANT_CASE and camelCase.
+    Values found by the fixed formats are random; ordinary identifiers are every fifteenth word
+    of the same texts and the two after it, written as snake_case, CONSTANT_CASE and camelCase.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).distinct()
     texts = docs.join(F.broadcast(chosen), "doc_id").select(text_or_empty().alias("text"))  # n rows of one integer
@@ -75,7 +75,7 @@ def labelled_samples(docs: DataFrame, n: int = SAMPLE_DOCUMENTS) -> DataFrame:
     plain = F.transform(split_words(F.regexp_replace("text", "[^A-Za-z]+", " ")), F.lower)
     words = texts.where(~F.col("text").rlike("|".join(f"(?:{p})" for p, _, _ in FORMATS.values()))).select(once_per_row_array(plain))
     three = words.select(F.explode(F.expr(
-        "if(size(w) < 3, array(), transform(sequence(0, size(w) - 3, 3), i -> slice(w, i + 1, 3)))")).alias("w"))
+        "if(size(w) < 3, array(), transform(sequence(0, size(w) - 3, 15), i -> slice(w, i + 1, 3)))")).alias("w"))
     snake, camel = F.concat_ws("_", "w"), F.regexp_replace(F.initcap(F.concat_ws(" ", "w")), " ", "")
     ordinary = three.select(F.explode(F.array(snake, F.upper(snake), camel)).alias("value"), F.lit(False).alias("random"))
     return random.union(ordinary)
