@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.llm import quality
+from cadence.llm import mixing, piece_coding, quality, secrets, simhash
 from cadence.llm.common import read_documents
 from cadence.workspace import job_dir
 
@@ -19,8 +19,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.keep_good_documents(docs)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every group of near-duplicates, the one with the smallest doc_id."""
+    return simhash.keep_one_of_each_group(docs)
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with a mask in place of passwords, keys and random strings."""
+    return secrets.mask_secrets(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents drawn to the sources' target weights; one used in several passes has several rows."""
+    return mixing.mix_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Piece ids of every text, in parts of bounded length, with the text that they decode to."""
+    return piece_coding.encode_documents(docs)
+
+
 STAGES = [
     ("quality rules", keep_good),
+    ("SimHash near-dedup", keep_one_copy),
+    ("secret scans", hide_secrets),
+    ("mixing sources to target weights", mix_sources),
+    ("SentencePiece encoding and decoding", encode),
 ]
 
 
