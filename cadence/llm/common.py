@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -15,6 +16,24 @@ from cadence.workspace import checkpoint_root
 SPACES = " \t\n\x0b\f\r"
 SPACE_CLASS = r"\x20\x09-\x0D"
 
+MEMO = 500_000  # results that a Python worker remembers, some 150 MB
+
+
+class Memo(dict):
+    """Remembers up to MEMO results of ``solve`` by their argument."""
+
+    def __init__(self, solve: Callable[[str], Any]):
+        super().__init__()
+        self.solve = solve
+
+    def __missing__(self, text: str) -> Any:
+        found = self.solve(text)
+        if len(text) <= 64:
+            if len(self) >= MEMO:
+                self.clear()
+            self[text] = found
+        return found
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of ``folder``."""
