@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # stands after every document
 SHARD_IDS = 1 << 20  # a shard is closed when it has so many ids
 LEAST_COUNT = 8  # a pair that occurs less often gets no rule
-LEAST_GAIN = 0.02  # a round that shortens the sequence by less is the last
+LEAST_GAIN = 0.05  # a round that shortens the sequence by less is the last
 SLOTS = 1 << 18
 
 # A row is a shard. ``start`` counts the ids before it in its part; numbers in binary columns are little-endian.
@@ -43,23 +44,32 @@ class IdEncoder:
     No token reaches over a blank or line break, so texts are encoded word by word.
     """
 
-    # How the vocabulary splits words of printable ASCII characters, whose bytes are their own symbols.
-    ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    # Words of printable ASCII characters and western European letters, and how the vocabulary splits them.
+    PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    # The model reads bytes as characters: printable ones as themselves, the others from 256 on.
+    BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.of_part = Memo(lambda part: self._bytes([t.id for t in self.tokenizer.model.tokenize(part)]))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.of_part = Memo(self._part)
         self.of_word = Memo(self._word)
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _part(self, part: str) -> bytes:
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self.BYTES)
+        return self._bytes([t.id for t in self.tokenize(part)])
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            return b"".join(map(self.of_part.__getitem__, self.ASCII_PARTS.findall(word.lower())))
+        if self.PLAIN.fullmatch(word):
+            return b"".join(map(self.of_part.__getitem__, self.PARTS.findall(word.lower())))
         return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
@@ -78,15 +88,15 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return ((pairs >> 32) * 40503 + pairs * 2654435761 >> 7) & (SLOTS - 1)
 
 
-def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
-    """First rule's symbol, rules (left and right symbol of each) and the sequence that ``ids`` become.
+def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """First rule's symbol, rules (left and right symbol of each), their lengths, and the sequence that ``ids`` become.
 
     A round replaces all pairs that occur ``least`` times or more, from left to right where they
     overlap.  Pairs are looked up in a hash table with one place per slot; where two frequent pairs
     fall into one slot, the rarer waits for the next round.
     """
     first = symbol = int(ids.max(initial=0)) + 1
-    sequence, rules = ids.astype(np.int64), [np.zeros(0, np.int64)]
+    sequence, rules, lengths = ids.astype(np.int64), [np.zeros(0, np.int64)], np.ones(first, np.int64)
     while len(sequence) > 1:
         pairs = sequence[:-1] << 32 | sequence[1:]
         ranked = np.sort(pairs)
@@ -105,17 +115,11 @@ def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.nd
         sequence[at] = symbol + which
         sequence = np.delete(sequence, at + 1)
         rules.append(used)
+        lengths = np.concatenate([lengths, lengths[used >> 32] + lengths[used & 0xFFFFFFFF]])
         symbol += len(used)
     pairs = np.concatenate(rules)
-    return first, np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype("<u4"), sequence.astype("<u4")
-
-
-def rule_lengths(first: int, rules: np.ndarray) -> np.ndarray:
-    """How many ids each rule stands for; a rule names only earlier ones."""
-    lengths: list[int] = []
-    for left, right in rules.tolist():
-        lengths.append((lengths[left - first] if left >= first else 1) + (lengths[right - first] if right >= first else 1))
-    return np.array(lengths, "<u4")
+    rules = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+    return first, *(x.astype("<u4") for x in (rules, lengths[first:], sequence))
 
 
 class ShardReader:
@@ -161,10 +165,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
 
         def close() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
-            first, rules, symbols = build_grammar(ids)
+            first, rules, lengths, symbols = build_grammar(ids)
             row = {
                 "part": part, "shard": number, "start": start, "doc_ids": [d for d, _ in held], "sizes": [len(x) // 4 for _, x in held],
-                "first_rule": first, "rules": rules.tobytes(), "lengths": rule_lengths(first, rules).tobytes(), "symbols": symbols.tobytes(),
+                "first_rule": first, "rules": rules.tobytes(), "lengths": lengths.tobytes(), "symbols": symbols.tobytes(),
             }
             return pa.RecordBatch.from_pylist([row], out)
 

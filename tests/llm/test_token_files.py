@@ -17,7 +17,6 @@ from cadence.llm.token_files import (
     build_grammar,
     encoder,
     read_token_files,
-    rule_lengths,
     write_token_files,
 )
 
@@ -31,15 +30,15 @@ def tokenizer():
 @given(st.lists(st.integers(0, 3), max_size=300), st.integers(0, 300), st.integers(0, 300))
 def test_any_range_is_read_back(ids, start, stop):
     ids = np.array(ids, "<u4")
-    first, rules, symbols = build_grammar(ids, least=2)
+    grammar = build_grammar(ids, least=2)
     stop = min(stop, len(ids))
-    read = ShardReader(first, rules, rule_lengths(first, rules), symbols).read(min(start, stop), stop)
+    read = ShardReader(*grammar).read(min(start, stop), stop)
     assert read.tolist() == ids[min(start, stop) : stop].tolist()
 
 
 def test_repeated_passages_are_stored_once():
     ids = np.tile(np.arange(100, dtype="<u4"), 200)
-    _, rules, symbols = build_grammar(ids)
+    _, rules, _, symbols = build_grammar(ids)
     assert len(symbols) + 2 * len(rules) < len(ids) / 20
 
 
