@@ -78,23 +78,25 @@ def one_way_anova(
     """One-way ANOVA of ``measure`` across ``group`` values per series.
 
     With ``levels`` the groups are that fixed list and every level must be
-    present; without it the groups are the values observed.  F and p are null
+    present, and rows with other values are left out, though their series stays;
+    without it the groups are the values observed.  F and p are null
     when fewer than two groups (or a missing level), no residual degrees of
     freedom, or zero within-group variation.
     """
-    rows = features.where(F.col(group).isin(*levels)) if levels is not None else features
     x = F.col(measure).cast("double")
-    groups = rows.groupBy(*by, group).agg(
+    if levels is not None:
+        x = F.when(F.col(group).isin(*levels), x)
+    groups = features.groupBy(*by, group).agg(
         F.count(x).alias("n"), F.avg(x).alias("m"), F.coalesce(F.var_samp(x), F.lit(0.0)).alias("v")
     )
     series = Window.partitionBy(*by)
-    grand = F.sum(F.col("n") * F.col("m")).over(series) / F.sum("n").over(series)
+    grand = F.try_divide(F.sum(F.col("n") * F.col("m")).over(series), F.sum("n").over(series))
     staged = groups.withColumn("_grand", grand)
     s = staged.groupBy(*by).agg(
-        F.sum("n").alias("n_rows"),
-        F.count(F.lit(1)).cast("int").alias("n_groups"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.count(F.when(F.col("n") > 0, F.lit(1))).cast("int").alias("n_groups"),
         F.sum(F.col("n") * (F.col("m") - F.col("_grand")) ** 2).alias("_ssb"),
-        F.sum((F.col("n") - 1) * F.col("v")).alias("_ssw"),
+        F.sum(F.when(F.col("n") > 0, (F.col("n") - 1) * F.col("v"))).alias("_ssw"),
     )
     k = F.col("n_groups")
     n = F.col("n_rows")

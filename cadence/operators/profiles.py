@@ -83,10 +83,11 @@ def top_items(item_days: DataFrame, by: Sequence[str] = ("listener_id",), item:
 def duplicate_ids(events: DataFrame, key: str = "event_id") -> DataFrame:
     """Keys on more than one row: row count, distinct versions, and which columns differ.
 
-    Exact copies collapse in the first (partially aggregated) grouping, so the
-    shuffle carries distinct versions, not every repeated row.
+    Rows are counted by key alone first, so only those of repeated keys are compared in full width.
     """
     cols = events.columns
+    repeated = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    events = events.join(repeated, key, "left_semi")
     versions = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
     differs: list[Column] = []

@@ -7,17 +7,17 @@ is on epoch microseconds, so exactly 5 minutes continues a session while
 5 minutes and 1 ms starts one, and the date in the key makes UTC midnight
 always start a session.
 
-Scale: the window is partitioned by (series, item, date), so a heavy listener
-or a hit song is spread over many tasks (one task sees at most one item-day of
-one series), and the daily count that follows aggregates partially before its
-shuffle, which therefore moves one row per (series, date) and task.
+Scale: windows are keyed by (series, item, date, hour), so a heavy listener or
+a hit song is spread over many tasks.  The first event of an hour is compared
+with the last one of the previous hour that has any, from a table with one row
+per hour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
@@ -30,16 +30,24 @@ def event_gaps(
     item: str = "song_name",
     ts: str = "event_time",
     tiebreak: Sequence[str] = ("event_id", "event_post_ts"),
+    chunk_minutes: int = 60,
 ) -> DataFrame:
     """Add ``gap_us``: microseconds since the previous event of the same (by, item, date).
 
     Events are ordered by ``ts`` and then by the ``tiebreak`` columns present,
-    so among re-sent copies the earliest arrival comes first.
+    so among re-sent copies the earliest arrival comes first.  ``by``, ``item``
+    and ``ts`` must not be null.
     """
+    group = [*by, item, "date"]
     ties = [c for c in tiebreak if c in events.columns]
-    order = Window.partitionBy(*by, item, "date").orderBy(ts, *ties)
     micros = F.unix_micros(F.col(ts))
-    return events.withColumn("gap_us", micros - F.lag(micros).over(order))
+    rows = events.withColumn("_chunk", _chunk_of(micros, chunk_minutes))
+    lasts = rows.groupBy(*group, "_chunk").agg(F.max(micros).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
+    carried = lasts.select(*group, "_chunk", before.alias("_before"))
+    previous = F.lag(micros).over(Window.partitionBy(*group, "_chunk").orderBy(ts, *ties))
+    joined = rows.withColumn("_previous", previous).join(carried, [*group, "_chunk"], "left")
+    return joined.select(*events.columns, (micros - F.coalesce("_previous", "_before")).alias("gap_us"))
 
 
 def session_start_flags(gaps: DataFrame, gap_minutes: int = 5) -> DataFrame:
@@ -71,16 +79,24 @@ def daily_session_counts(starts: DataFrame, by: Sequence[str] = ("listener_id",)
     return starts.groupBy(*by, "date").agg(F.count(F.lit(1)).alias("session_count"))
 
 
+def _chunk_of(micros: Column, chunk_minutes: int) -> Column:
+    """Number of the chunk of the UTC day that a time falls in."""
+    return F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(chunk_minutes * MICROS_PER_MINUTE)).cast("int")
+
+
 def _chunked_times(
     events: DataFrame, group: Sequence[str], item: str, ts: str, chunk_minutes: int, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Distinct (group, extra, epoch micros) rows with ``_chunk``: time of day // chunk length."""
+    """Distinct (group, extra, epoch micros) rows with ``_chunk``: time of day // chunk length.
+
+    They are dealt out by chunk, which serves the distinct step and the windows after it.
+    """
     t = F.unix_micros(F.col(ts))
-    chunk_us = chunk_minutes * MICROS_PER_MINUTE
     return (
         events.where(F.col(item).isNotNull() & F.col(ts).isNotNull())
         .select(*group, *extra, t.alias("_t"))
-        .withColumn("_chunk", F.floor(F.pmod(F.col("_t"), F.lit(MICROS_PER_DAY)) / F.lit(chunk_us)).cast("int"))
+        .withColumn("_chunk", _chunk_of(F.col("_t"), chunk_minutes))
+        .repartition(*group, "_chunk")
         .distinct()
     )
 
@@ -124,9 +140,8 @@ def session_start_chunks(
     """Session starts per (by, item, date, ``chunk``), the chunk being the UTC time of day // ``chunk_minutes``.
 
     Only distinct event times decide session starts (a copy or a same-time
-    event has gap 0), so events are first reduced to distinct times with a
-    map-side partial aggregation: repeated rows collapse before any shuffle.
-    The gap window is then keyed by (by, item, date, chunk), so one hot
+    event has gap 0), so events are first reduced to distinct times.
+    The gap window is keyed by (by, item, date, chunk), so one hot
     song-day spreads over up to ``24 * 60 / chunk_minutes`` tasks; the first
     time of each chunk is compared with the last time of the previous
     non-empty chunk, taken from a small per-chunk table.  A start is counted

@@ -64,10 +64,10 @@ def _complete_to_week(per_day: DataFrame, by: Sequence[str], value: str) -> Data
 
     Per-day values are folded into one small map per series, then the fixed
     day list is exploded against it: no cross join with a category table.
+    A series that has only other day names keeps its seven rows, with nulls.
     """
-    folded = per_day.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("day_of_week"), F.col(value)))).alias("by_day")
-    )
+    entry = F.when(F.col("day_of_week").isin(*WEEK_DAYS), F.struct(F.col("day_of_week"), F.col(value)))
+    folded = per_day.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
     days = F.array(*[F.lit(d) for d in WEEK_DAYS])
     exploded = folded.select(*by, "by_day", F.posexplode(days).alias("pos", "day_of_week"))
     return exploded.select(
@@ -80,21 +80,13 @@ def _complete_to_week(per_day: DataFrame, by: Sequence[str], value: str) -> Data
 
 def mean_by_day_of_week(features: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Mean session count per exact day name, completed to Monday..Sunday (null when absent)."""
-    per_day = (
-        features.where(F.col("day_of_week").isin(*WEEK_DAYS))
-        .groupBy(*by, "day_of_week")
-        .agg(F.avg("session_count").alias("mean_count"))
-    )
+    per_day = features.groupBy(*by, "day_of_week").agg(F.avg("session_count").alias("mean_count"))
     return _complete_to_week(per_day, by, "mean_count")
 
 
 def complete_categories(features: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """Row count per exact day name, aligned to Monday..Sunday; absent days are null, not 0."""
-    per_day = (
-        features.where(F.col("day_of_week").isin(*WEEK_DAYS))
-        .groupBy(*by, "day_of_week")
-        .agg(F.count(F.lit(1)).alias("n_days"))
-    )
+    per_day = features.groupBy(*by, "day_of_week").agg(F.count(F.lit(1)).alias("n_days"))
     return _complete_to_week(per_day, by, "n_days")
 
 

@@ -135,12 +135,12 @@ def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.drop_incomplete_rows(complete)
 
 
-def daily_features(spark: SparkSession, folder: str) -> DataFrame:
+def daily_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Flagship job: validate the drop list, quarantine bad times, write and return the feature table."""
     events = read_play_events(spark, folder)
     drop_list = read_drop_columns(spark, folder)
     cleaning.drop_listed_columns(events, drop_list)  # fails on an unknown listed name
-    out = output_dir(spark, "daily_features")
+    out = output_dir(spark, "daily_features", output)
     write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
     table = pipelines.feature_table(events, read_day_calendar(spark, folder), LISTENER)
     return write_and_reload(spark, table, f"{out}/features")
@@ -162,26 +162,26 @@ def trend_series(spark: SparkSession, folder: str) -> DataFrame:
     return feature_rows(spark, folder).select(*cols).orderBy("listener_id", "date")
 
 
-def bad_timestamp_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def bad_timestamp_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the rows with rejected timestamp text to a side table and list them."""
-    rows = write_and_reload(spark, pipelines.quarantine(read_play_events(spark, folder)), output_dir(spark, "quarantine"))
+    rows = write_and_reload(spark, pipelines.quarantine(read_play_events(spark, folder)), output_dir(spark, "quarantine", output))
     return rows.select("event_id", "listener_id", "received_ts", "reason")
 
 
-def clean_activity(spark: SparkSession, folder: str) -> DataFrame:
+def clean_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cleaning job: quarantine bad times, write and return the session-start table."""
     events = read_play_events(spark, folder)
     starts = pipelines.clean_activity(events, read_drop_columns(spark, folder))
-    out = output_dir(spark, "clean_activity")
+    out = output_dir(spark, "clean_activity", output)
     write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
     return write_and_reload(spark, starts, f"{out}/sessions")
 
 
-def daily_session_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+def daily_session_counts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Job: validate the drop list, quarantine bad times, write and return the per-listener daily counts."""
     events = read_play_events(spark, folder)
     kept = cleaning.drop_listed_columns(events, read_drop_columns(spark, folder))
     counts = pipelines.daily_counts(kept, LISTENER)
-    out = output_dir(spark, "daily_session_counts")
+    out = output_dir(spark, "daily_session_counts", output)
     write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
     return write_and_reload(spark, counts, f"{out}/counts")

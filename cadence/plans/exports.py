@@ -13,21 +13,21 @@ from cadence.sources.sinks import output_dir
 from cadence.sources.tables import read_day_calendar, read_drop_columns, read_play_events
 
 
-def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the cleaned session table as CSV (replacing) and return it read back with its schema."""
     sessions = pipelines.clean_activity(read_play_events(spark, folder), read_drop_columns(spark, folder))
-    path = f"{output_dir(spark, 'csv_round_trip')}/sessions"
+    path = f"{output_dir(spark, 'csv_round_trip', output)}/sessions"
     write_csv(sessions, path)
     return read_csv(spark, path, sessions.schema)
 
 
-def csv_stage_sink(spark: SparkSession, folder: str) -> DataFrame:
+def csv_stage_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the session, daily count and feature tables as CSV; return the features read back.
 
     The session table is written once and the later stages are computed from
     those files, so each stage's export is also its input to the next.
     """
-    out = output_dir(spark, "csv_stage_sink")
+    out = output_dir(spark, "csv_stage_sink", output)
     events = read_play_events(spark, folder)
     sessions = pipelines.clean_activity(events, read_drop_columns(spark, folder))
     write_csv(sessions, f"{out}/sessions")

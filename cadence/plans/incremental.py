@@ -6,33 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.cleaning import drop_listed_columns
+from cadence.sources.sinks import state_dir
 from cadence.sources.tables import read_drop_columns, read_play_events
 from cadence.streaming import state
-from cadence.workspace import job_dir
 
 
-def median_arrival(events: DataFrame) -> float:
-    """Exact median of event_post_ts in epoch microseconds (one scalar)."""
-    micros = F.unix_micros("event_post_ts").cast("double")
-    return events.agg(F.percentile(micros, 0.5)).first()[0]
+def incremental_counts_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring the count table at ``target`` up to date with the events in ``folder``.
 
-
-def incremental_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build counts from rows posted before the median arrival time, then merge the rest.
-
-    The second batch recounts only the (date, listener bucket) partitions its
-    rows touch.  Batches already committed are skipped, so rerunning the job or
-    restarting it after a stop gives the same table.
+    The first run builds it from about the earlier half of the arrivals, then merges the rest, so
+    a stopped run has less to repeat.  Later runs merge what has arrived since.  By default the
+    table stands below the checkpoint folder, one for each input folder.
     """
     events = read_play_events(spark, folder)
     drop_listed_columns(events, read_drop_columns(spark, folder))  # fails on an unknown listed name
-    cutoff = median_arrival(events)
-    posted = F.unix_micros("event_post_ts")
-    first = events.where(posted < F.lit(cutoff))
-    later = events.where(posted >= F.lit(cutoff))
-    return merge_counts(spark, first, later, job_dir(spark, "incremental_counts_merge"))
+    return merge_arrivals(spark, events, target or state_dir(spark, "incremental_counts", folder))
 
 
-def merge_counts(spark: SparkSession, existing: DataFrame, arrived: DataFrame, target: str) -> DataFrame:
-    """Fold ``existing`` (batch 0) then ``arrived`` (batch 1) into the count table at ``target``."""
-    return state.fold_batches(spark, [(0, existing), (1, arrived)], target)
+def merge_arrivals(spark: SparkSession, events: DataFrame, target: str) -> DataFrame:
+    """Fold the events that arrived after the last merged one, and return the count table.
+
+    A batch is named by the arrival time it reaches to, in epoch microseconds, so a rerun finds
+    where the last one ended.  Events must arrive in the order of ``event_post_ts``.
+    """
+    posted = F.unix_micros("event_post_ts")
+    half, last = events.agg(F.percentile_approx(posted, 0.5, 1000), F.max(posted)).first()
+    done = max((r["batch"] for r in state.commits(spark, target)), default=None)
+    for upto in (half, last):
+        if upto is not None and (done is None or upto > done):
+            new = events.where(posted <= upto)
+            state.fold_batch(spark, new if done is None else new.where(posted > done), target, upto)
+            done = upto
+    return state.read_counts(spark, target)

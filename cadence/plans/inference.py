@@ -44,7 +44,7 @@ def anova_month_single_series(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("n_rows", "n_groups", "f_stat", "p_value")
 
 
-def group_tests_report(spark: SparkSession, folder: str) -> DataFrame:
+def group_tests_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All three tests per listener, written as one report table.
 
     The feature table is checkpointed once so the three tests read it instead
@@ -63,7 +63,7 @@ def group_tests_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     report = t.join(dow, "listener_id", "left").join(month, "listener_id", "left")
     cols = ["listener_id", "t_stat", "t_df", "t_p", "f_dow", "p_dow", "f_month", "p_month"]
-    return write_and_reload(spark, report.select(*cols), output_dir(spark, "group_tests_report"))
+    return write_and_reload(spark, report.select(*cols), output_dir(spark, "group_tests_report", output))
 
 
 def significant_listener_share(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:

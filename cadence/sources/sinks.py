@@ -1,32 +1,37 @@
 """Writing job outputs and reading them back.
 
-Outputs are written with ``mode("overwrite")``: a rerun after a stop rewrites
-the same folder from the same inputs, so the table is the same whether the
-first run finished or not.  Returning the read-back table also cuts the plan's
-lineage, so later steps restart from the written files, not from the scan.
+Every run writes to a new folder, so jobs over other inputs and earlier results
+stay readable, and nothing is ever replaced or removed.  Returning the
+read-back table also cuts the plan's lineage: later steps restart from the
+written files, not from the scan.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.workspace import checkpoint_root
+from cadence.workspace import checkpoint_root, job_dir
+
+
+def output_dir(spark: SparkSession, job: str, output: str | None = None) -> str:
+    """The folder that the caller chose, which must be new, or else one for this run of ``job``."""
+    return output.rstrip("/") if output else job_dir(spark, job)
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of ``job`` below the session's checkpoint root."""
-    return f"{checkpoint_root(spark)}/cadence/{job}"
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps what it has done with the input folder ``source``, the same in every run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/cadence/{job}/{name}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to the new folder ``path``."""
+    df.write.parquet(path)
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing) and return the table read back with its schema."""
+    """Write ``df`` to the new folder ``path`` and return the table read back with its schema."""
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,55 +2,36 @@
 
 Each job reads the folder with ``readStream`` (declared schema, a bounded
 number of files per micro-batch) and folds every micro-batch with
-``foreachBatch`` into tables kept by :mod:`cadence.streaming.state`.  The
-stream's checkpoint records which batches finished, and every fold is
-idempotent, so a restart after a stop resumes without double counting.
+``foreachBatch`` into tables kept by :mod:`cadence.streaming.state`, which
+records the batches that finished, so a restart after a stop resumes without
+double counting.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from cadence.functions.timestamps import utc_date
+from cadence.operators.cleaning import with_event_time
 from cadence.operators.features import daily_features
+from cadence.operators.sessions import MICROS_PER_DAY
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA
 from cadence.streaming import state as st
 
 LATENESS_DAYS = 10
 
-PROGRESS_SCHEMA = T.StructType(
+STARTS_SCHEMA = StructType(
     [
-        T.StructField("emitted_through", T.DateType()),
-        T.StructField("latest_date", T.DateType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-FEATURES_SCHEMA = T.StructType(
-    [
-        T.StructField("listener_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("session_count", T.LongType()),
-        T.StructField("day_of_week", T.StringType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("rolling_avg", T.DoubleType()),
-        T.StructField("is_weekend", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-STARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("listener_id", T.LongType()),
-        T.StructField("song_name", T.StringType()),
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("date", T.DateType()),
+        StructField("event_id", LongType()),
+        StructField("listener_id", LongType()),
+        StructField("song_name", StringType()),
+        StructField("event_ts", TimestampType()),
+        StructField("date", DateType()),
     ]
 )
 
@@ -84,63 +65,28 @@ def stream_daily_counts(spark: SparkSession, source: str, state: str, checkpoint
     return st.read_counts(spark, state)
 
 
-def refresh_features(spark: SparkSession, state: str, touched: DataFrame, calendar: DataFrame) -> None:
-    """Recompute the feature rows of every listener bucket a batch touched.
-
-    A changed count moves the rolling means of that listener's later rows, so
-    whole listeners are recomputed; the feature table is partitioned by a hash
-    bucket of the listener id, and only the touched buckets are rewritten.
-    """
-    buckets = touched.select(st.listener_bucket().alias("bucket")).distinct()
-    counts = spark.read.schema(st.COUNTS_SCHEMA).parquet(f"{state}/counts")
-    counts = counts.withColumn("bucket", st.listener_bucket()).join(buckets, "bucket", "left_semi")
-    feats = daily_features(counts.select("listener_id", "date", "session_count"), calendar, ("listener_id",))
-    (
-        feats.withColumn("bucket", st.listener_bucket())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{state}/features")
-    )
-
-
 def stream_daily_features(
     spark: SparkSession, source: str, calendar: DataFrame, state: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Keep the per-listener daily feature table current as files arrive; return the table."""
+    """Keep the daily counts current as files arrive, and return the feature table that follows from them.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = st.fold_batch(session, batch, state, batch_id)
-        if not touched.isEmpty():
-            refresh_features(session, state, touched, calendar)
+    A late event moves the rolling means of later dates, so features are derived from the counts,
+    a row for each listener and date, and never stored.
+    """
+    counts = stream_daily_counts(spark, source, state, checkpoint, files_per_batch)
+    return daily_features(counts, calendar, ("listener_id",))
 
-    _run(event_stream(spark, source, files_per_batch), on_batch, checkpoint)
-    feats = spark.read.schema(FEATURES_SCHEMA).parquet(f"{state}/features")
-    return feats.drop("bucket")
 
+def _emit(spark: SparkSession, state: str, run: str, runs: list[str], after: date | None, through: date) -> None:
+    """Write the session starts of the dates behind ``after`` up to ``through`` as those of ``run``."""
+    keys = st.read_runs(spark, f"{state}/events", st.STORE_SCHEMA, runs).where(F.col("date") <= through)
+    starts = st.session_starts_of(keys if after is None else keys.where(F.col("date") > after))
+    starts.select("event_id", "listener_id", "song_name", F.col("event_time").alias("event_ts"), "date").write.parquet(
+        f"{state}/starts/run={run}")
 
-def _progress(spark: SparkSession, state: str, before: int | None) -> tuple[date | None, date | None]:
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/progress")
-    except AnalysisException:
-        return None, None
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    r = rows.agg(F.max("emitted_through").alias("t"), F.max("latest_date").alias("p")).first()
-    return (r["t"], r["p"]) if r else (None, None)
-
-
-def _emit(spark: SparkSession, state: str, after: date | None, through: date | None, out: str) -> None:
-    keys = st.read_store(spark, state)
-    if after is not None:
-        keys = keys.where(F.col("date") > F.lit(after))
-    if through is not None:
-        keys = keys.where(F.col("date") <= F.lit(through))
-    starts = st.session_starts_of(keys).select(
-        "event_id", "listener_id", "song_name", F.timestamp_micros("t_us").alias("event_ts"), "date"
-    )
-    starts.write.mode("overwrite").parquet(out)
+
+def _emitted_through(done: list[Row]) -> date | None:
+    return max((r["emitted_through"] for r in done if r["emitted_through"]), default=None)
 
 
 def stream_session_starts(
@@ -151,35 +97,63 @@ def stream_session_starts(
     files_per_batch: int = 1,
     lateness_days: int = LATENESS_DAYS,
 ) -> DataFrame:
-    """Emit each session start once its date can no longer change; flush the rest at end of input.
+    """Emit each session start once its date can no longer change, and return those emitted so far.
 
-    A date is final once the UTC date of the latest arrival seen is more than
-    ``lateness_days`` days after it.  Each batch emits the dates that became final since
-    the previous batch, so a start is written once and never withdrawn.
+    A date is final when ``lateness_days`` have passed since it ended, by the latest arrival.  Events that
+    arrive later than that, or for a date that is final, go to :func:`late_events` and change no
+    start.  Dates that aren't final yet wait for more events or for :func:`finish_session_starts`.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        st.store_batch(session, batch, state, batch_id)
-        latest = batch.agg(utc_date(F.max("event_post_ts"))).first()[0]
-        done_through, seen = _progress(session, state, batch_id)
-        seen = max([t for t in (seen, latest) if t is not None], default=None)
-        through = done_through
-        if seen is not None:
-            final = seen - timedelta(days=lateness_days + 1)
-            if done_through is None or final > done_through:
-                _emit(session, state, done_through, final, f"{state}/starts/batch={batch_id}")
-                through = final
-        marker = session.createDataFrame([(through, seen)], "emitted_through date, latest_date date")
-        marker.write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}")
+        done = st.commits(session, state)
+        if any(r["batch"] == batch_id for r in done):
+            return
+        run, through = st.new_run(), _emitted_through(done)
+        delay = F.unix_micros("event_post_ts") - F.unix_micros("event_time")
+        late = delay > lateness_days * MICROS_PER_DAY
+        if through is not None:
+            late = late | (F.col("date") <= through)
+        told = with_event_time(batch).withColumn("late", F.coalesce(late, F.lit(False)))
+        told.where("late").select(batch.columns).write.parquet(f"{state}/late/run={run}")
+        dates = st.store_keys(session, st.session_keys(told.where("not late").select(batch.columns)), state, run)
+        arrived = batch.agg(utc_date(F.max("event_post_ts"))).first()[0]
+        latest = max((d for d in (arrived, *(r["latest"] for r in done)) if d), default=None)
+        final = latest and latest - timedelta(days=lateness_days + 1)
+        if final and (through is None or final > through):
+            _emit(session, state, run, [run, *(r["run"] for r in done)], through, final)
+            through = final
+        st.commit(session, state, batch_id, run, dates, through, latest)
 
     _run(event_stream(spark, source, files_per_batch), on_batch, checkpoint)
-    done_through, _ = _progress(spark, state, None)
-    _emit(spark, state, done_through, None, f"{state}/starts_at_end")
-    cols = [f.name for f in STARTS_SCHEMA.fields]
-    at_end = spark.read.schema(STARTS_SCHEMA).parquet(f"{state}/starts_at_end").select(*cols)
+    return emitted_starts(spark, state)
+
+
+def finish_session_starts(spark: SparkSession, state: str) -> DataFrame:
+    """Declare the end of the input: emit the starts of all remaining dates, and return every start."""
+    done = st.commits(spark, state)
+    through, last = _emitted_through(done), max((d for r in done for d in r["dates"]), default=None)
+    if last and (through is None or last > through):
+        run = st.new_run()
+        _emit(spark, state, run, [r["run"] for r in done], through, last)
+        st.commit(spark, state, done[-1]["batch"], run, [], last, done[-1]["latest"])
+    return emitted_starts(spark, state)
+
+
+def emitted_starts(spark: SparkSession, state: str) -> DataFrame:
+    """The session starts emitted so far."""
+    return _written(spark, state, "starts", STARTS_SCHEMA)
+
+
+def late_events(spark: SparkSession, state: str) -> DataFrame:
+    """Events that came too late to count for a session start, as they arrived."""
+    return _written(spark, state, "late", PLAY_EVENTS_SCHEMA)
+
+
+def _written(spark: SparkSession, state: str, kind: str, schema: StructType) -> DataFrame:
+    runs = [r["run"] for r in st.commits(spark, state)]
     try:
-        emitted = spark.read.schema(STARTS_SCHEMA).parquet(f"{state}/starts").select(*cols)
-    except AnalysisException:
-        return at_end
-    return emitted.unionByName(at_end)
+        rows = spark.read.schema(StructType([*schema, StructField("run", StringType())])).parquet(f"{state}/{kind}")
+    except AnalysisException:  # nothing of this kind yet
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col("run").isin(*runs)).drop("run")

@@ -1,146 +1,113 @@
 """Incremental session counting that stays exact under late and repeated rows.
 
 A late event can split or merge sessions of its (listener, song, date), so
-counts are never incremented; the affected groups are recounted from every
-event seen so far.  Layout below a state folder:
-
-* ``events/batch=<id>/date=<d>``: the session keys of each batch (listener,
-  song, time, event id), de-duplicated, one file per date and batch.  Writing a
-  batch overwrites its own folder, so retrying a batch is harmless.
-* ``counts/date=<d>``: daily session counts.  A batch rewrites only the date
-  partitions it touched, by dynamic partition overwrite, recomputed from the
-  event store, so rerunning a batch yields the same table.
-* ``commits/batch=<id>``: one marker row per finished batch.
-
-Late rows are at most days late, so a micro-batch touches the last few dates
-and the recount reads only their store partitions (partition pruning).  Only
-distinct times matter for session starts (a copy or a same-time event has gap
-0 and never starts a session), which is why the store keeps distinct keys.
+counts are never incremented; the dates a batch touches are recounted from every
+event seen so far.  Nothing in a state folder is ever changed or removed:
+
+* ``events/run=<r>/date=<d>``: the distinct session keys that one run added.
+* ``counts/run=<r>/date=<d>``: daily session counts of the dates it touched.
+* ``commits``: one row for each finished batch, with its run and those dates.
+
+Only runs with a commit count, so whatever a stopped run left behind is ignored
+when the batch is folded again.  For each date the counts of the last batch hold.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cadence.operators.cleaning import with_event_time
+from cadence.operators.sessions import event_gaps, session_start_flags
 
-BUCKETS = 64
-GAP_MICROS = 5 * 60 * 1_000_000
-
-STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("listener_id", T.LongType()),
-        T.StructField("song_name", T.StringType()),
-        T.StructField("t_us", T.LongType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("listener_id", T.LongType()),
-        T.StructField("session_count", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
+STORE_SCHEMA = "listener_id long, song_name string, t_us long, event_id long, run string, date date"
+COUNTS_SCHEMA = "listener_id long, session_count long, run string, date date"
+COMMITS_SCHEMA = "batch long, run string, dates array<date>, emitted_through date, latest date"
 
 
-def listener_bucket(listener: str = "listener_id", buckets: int = BUCKETS) -> F.Column:
-    """Stable hash bucket of a listener id."""
-    return F.pmod(F.xxhash64(F.col(listener)), F.lit(buckets)).cast("int")
+def new_run() -> str:
+    """Name of a run's own folders."""
+    return f"r{uuid.uuid4().hex}"
 
 
 def session_keys(events: DataFrame) -> DataFrame:
     """Distinct (listener, song, date, time, event id) of the kept events of a batch."""
     parsed = with_event_time(events.select("event_id", "listener_id", "song_name", "received_ts"))
     kept = parsed.where(F.col("song_name").isNotNull() & F.col("event_time").isNotNull())
-    return kept.select(
-        "listener_id",
-        "song_name",
-        F.unix_micros("event_time").alias("t_us"),
-        "event_id",
-        "date",
-    ).distinct()
+    return kept.select("listener_id", "song_name", F.unix_micros("event_time").alias("t_us"), "event_id", "date").distinct()
 
 
-def store_batch(spark: SparkSession, events: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """Write a batch's session keys to the event store and return the listener-dates it touched."""
-    path = f"{state}/events/batch={batch_id}"
-    keys = session_keys(events).repartition("date").sortWithinPartitions("listener_id", "song_name", "t_us")
-    keys.write.mode("overwrite").partitionBy("date").parquet(path)
-    written = spark.read.schema(STORE_SCHEMA).option("basePath", f"{state}/events").parquet(path)
-    return written.select("date", "listener_id").distinct()
+def write_by_date(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` in a folder per date; a date with many rows is shared out among tasks."""
+    rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
 
-def read_store(spark: SparkSession, state: str) -> DataFrame:
-    """All session keys stored so far."""
-    return spark.read.schema(STORE_SCHEMA).option("basePath", f"{state}/events").parquet(f"{state}/events")
+def store_keys(spark: SparkSession, keys: DataFrame, state: str, run: str) -> list[date]:
+    """Write a run's session keys and return the dates in them, at most one for each calendar day."""
+    write_by_date(keys, f"{state}/events/run={run}")
+    return sorted(r["date"] for r in read_runs(spark, f"{state}/events", STORE_SCHEMA, [run]).select("date").distinct().collect())
 
 
-def session_starts_of(keys: DataFrame) -> DataFrame:
-    """Session starts among stored keys: first distinct time, or more than 5 minutes after the previous."""
-    times = keys.groupBy("listener_id", "song_name", "date", "t_us").agg(F.min("event_id").alias("event_id"))
-    order = Window.partitionBy("listener_id", "song_name", "date").orderBy("t_us")
-    gap = F.col("t_us") - F.lag("t_us").over(order)
-    return times.withColumn("gap_us", gap).where(F.col("gap_us").isNull() | (F.col("gap_us") > GAP_MICROS))
-
-
-def recount(spark: SparkSession, state: str, touched: DataFrame) -> None:
-    """Recompute and replace the count partitions of the touched dates."""
-    dates = touched.select("date").distinct()
-    keys = read_store(spark, state).join(dates, "date", "left_semi")
-    counts = session_starts_of(keys).groupBy("listener_id", "date").agg(F.count(F.lit(1)).alias("session_count"))
-    (
-        counts.select("listener_id", "session_count", "date")
-        .repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(f"{state}/counts")
-    )
+def read_runs(spark: SparkSession, path: str, schema: str, runs: Sequence[str]) -> DataFrame:
+    """Rows that ``runs`` wrote below ``path``; folders of other runs aren't read."""
+    return spark.read.schema(schema).parquet(path).where(F.col("run").isin(*runs))
 
 
-def read_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The maintained daily count table: listener_id, date, session_count."""
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{state}/counts")
-    return counts.select("listener_id", "date", "session_count")
+def commits(spark: SparkSession, state: str) -> list[Row]:
+    """Finished batches in order."""
+    try:
+        rows = spark.read.schema(COMMITS_SCHEMA).parquet(f"{state}/commits").collect()
+    except AnalysisException:  # no batch yet
+        return []
+    return sorted(rows, key=lambda r: r["batch"])
 
 
-def committed_batches(spark: SparkSession, state: str) -> set[int]:
-    """Ids of batches whose fold finished."""
-    try:
-        rows = spark.read.parquet(f"{state}/commits").select("batch").collect()
-    except AnalysisException:
-        return set()
-    return {r["batch"] for r in rows}
+def commit(
+    spark: SparkSession, state: str, batch: int, run: str, dates: list[date], emitted_through: date | None = None, latest: date | None = None
+) -> None:
+    """Record that ``batch`` finished."""
+    row = spark.createDataFrame([(batch, run, dates, emitted_through, latest)], COMMITS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{state}/commits")
+
+
+def session_starts_of(keys: DataFrame) -> DataFrame:
+    """Session starts among stored keys, with the smallest event id at their time."""
+    times = keys.groupBy("listener_id", "song_name", "date", "t_us").agg(F.min("event_id").alias("event_id"))
+    times = times.withColumn("event_time", F.timestamp_micros("t_us"))
+    return session_start_flags(event_gaps(times)).where("new_session")
 
 
-def commit(spark: SparkSession, state: str, batch_id: int) -> None:
-    """Record that ``batch_id`` finished."""
-    marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("done"))
-    marker.write.mode("overwrite").parquet(f"{state}/commits/batch={batch_id}")
+def fold_batch(spark: SparkSession, events: DataFrame, state: str, batch: int) -> None:
+    """Fold one batch of raw events into the count table; a batch that has finished isn't folded again."""
+    done = commits(spark, state)
+    if any(r["batch"] == batch for r in done):
+        return
+    run = new_run()
+    dates = store_keys(spark, session_keys(events), state, run)
+    if dates:
+        keys = read_runs(spark, f"{state}/events", STORE_SCHEMA, [run, *(r["run"] for r in done)]).where(F.col("date").isin(*dates))
+        counts = session_starts_of(keys).groupBy("listener_id", "date").agg(F.count(F.lit(1)).alias("session_count"))
+        write_by_date(counts, f"{state}/counts/run={run}")
+    commit(spark, state, batch, run, dates)
 
 
-def fold_batch(spark: SparkSession, events: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """Fold one batch of raw events into the count table; safe to rerun.  Returns touched listener-dates."""
-    touched = store_batch(spark, events, state, batch_id).checkpoint(eager=True)
-    if not touched.isEmpty():
-        recount(spark, state, touched)
-    commit(spark, state, batch_id)
-    return touched
+def read_counts(spark: SparkSession, state: str) -> DataFrame:
+    """The maintained daily count table: listener_id, date, session_count."""
+    last = {d: r["run"] for r in commits(spark, state) for d in r["dates"]}
+    if not last:
+        return spark.createDataFrame([], "listener_id long, date date, session_count long")
+    valid = spark.createDataFrame(list(last.items()), "date date, run string")  # at most a row for each calendar day
+    counts = read_runs(spark, f"{state}/counts", COUNTS_SCHEMA, sorted(set(last.values())))
+    return counts.join(F.broadcast(valid), ["date", "run"]).select("listener_id", "date", "session_count")
 
 
 def fold_batches(spark: SparkSession, batches: Sequence[tuple[int, DataFrame]], state: str) -> DataFrame:
-    """Fold batches in order, skipping those already committed (restart continues after the last)."""
-    done = committed_batches(spark, state)
-    for batch_id, events in batches:
-        if batch_id not in done:
-            fold_batch(spark, events, state, batch_id)
+    """Fold batches in order, skipping those already committed, and return the count table."""
+    for batch, events in batches:
+        fold_batch(spark, events, state, batch)
     return read_counts(spark, state)

@@ -21,7 +21,8 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder; a local-mode session without one gets a temporary folder."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    own = sc.getCheckpointDir()  # a new subfolder in each session, so its parent is what stays
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or (own and own.rstrip("/").rpartition("/")[0])
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")

@@ -45,7 +45,8 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch_dir):
     ]
     df = spark.createDataFrame(rows, "id long, a string, b string, t timestamp, d double, day date")
     write_csv(df, f"{scratch_dir}/out")
-    write_csv(df, f"{scratch_dir}/out")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):  # what stands there is never replaced
+        write_csv(df, f"{scratch_dir}/out")
     back = read_csv(spark, f"{scratch_dir}/out", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 

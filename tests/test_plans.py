@@ -15,11 +15,11 @@ def test_daily_counts_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<listener_id:bigint,song_name:string,received_ts:string>" in scan
 
 
-def test_copies_collapse_before_the_first_shuffle(spark, data_root):
-    plan = _plan(activity.daily_session_counts(spark, f"{data_root}/sf0.001"))
-    first_exchange = plan.index("Exchange hashpartitioning")
-    assert "HashAggregate" in plan[first_exchange:]
-    assert plan.rindex("HashAggregate") > first_exchange
+def test_daily_counts_move_events_once(spark, data_root):
+    plan = _plan(activity.daily_session_counts(spark, f"{data_root}/sf0.001")).split("== Initial Plan ==")[0]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) <= 3
+    assert "_chunk" in exchanges[-1]  # the deepest one deals events out by hour
 
 
 def test_feature_plan_has_no_python_and_no_global_window(spark, data_root):

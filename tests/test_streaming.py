@@ -1,71 +1,120 @@
-"""Incremental folds and the streaming jobs equal the batch result, under reruns and restarts."""
+"""Incremental folds and the streaming jobs equal the batch result, under reruns, stops and late rows."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from cadence.plans import pipelines
-from cadence.sources.tables import read_play_events
+from cadence.operators.features import calendar_dates
+from cadence.plans import activity, incremental, pipelines
+from cadence.sources.tables import PLAY_EVENTS_SCHEMA, read_day_calendar, read_play_events
 from cadence.streaming import jobs, state
 
 
 def _batch_counts(events):
-    return sorted(tuple(r) for r in pipelines.daily_counts(events).select("listener_id", "date", "session_count").collect())
+    return _rows(pipelines.daily_counts(events))
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.select("listener_id", "date", "session_count").collect())
 
 
-def test_fold_late_rows_recounts_not_adds(spark, data_root, scratch_dir):
-    events = read_play_events(spark, f"{data_root}/sf0.001")
-    cutoff = events.agg(F.expr("percentile(unix_micros(event_post_ts), 0.5)")).first()[0]
-    early = events.where(F.unix_micros("event_post_ts") < cutoff)
-    late = events.where(F.unix_micros("event_post_ts") >= cutoff)
-    target = f"{scratch_dir}/merge"
-    first = state.fold_batches(spark, [(0, early), (1, late)], target)
-    assert _rows(first) == _batch_counts(events)
-    again = state.fold_batches(spark, [(0, early), (1, late)], target)
-    assert _rows(again) == _batch_counts(events)
-    state.fold_batch(spark, late, target, 1)
-    assert _rows(state.read_counts(spark, target)) == _batch_counts(events)
-
-
-def test_restart_continues_after_last_commit(spark, data_root, scratch_dir):
-    events = read_play_events(spark, f"{data_root}/sf0.001")
-    parts = events.randomSplit([1.0, 1.0, 1.0], seed=5)
-    target = f"{scratch_dir}/restart"
-    state.fold_batches(spark, [(0, parts[0])], target)
-    assert state.committed_batches(spark, target) == {0}
-    out = state.fold_batches(spark, [(0, parts[0]), (1, parts[1]), (2, parts[2])], target)
-    assert _rows(out) == _batch_counts(events)
+def _events(spark, rows):
+    """Made-up events from (event_id, song_name, received_ts, event_post_ts) of one listener."""
+    known = {"event_id": 0, "song_name": 1, "received_ts": 2, "event_post_ts": 3}
+    data = [tuple(7 if f == "listener_id" else r[known[f]] if f in known else None for f in PLAY_EVENTS_SCHEMA.names) for r in rows]
+    return spark.createDataFrame(data, PLAY_EVENTS_SCHEMA)
 
 
-def test_stream_equals_batch_and_resumes(spark, data_root, scratch_dir):
+@pytest.fixture
+def halves(spark, data_root):
     events = read_play_events(spark, f"{data_root}/sf0.001")
-    source = f"{scratch_dir}/arrivals"
-    halves = events.randomSplit([1.0, 1.0], seed=11)
-    halves[0].coalesce(1).write.parquet(source, mode="append")
-    counts = jobs.stream_daily_counts(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/cp")
-    assert _rows(counts) == _batch_counts(halves[0])
-    halves[1].coalesce(1).write.parquet(source, mode="append")
-    counts = jobs.stream_daily_counts(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/cp")
-    assert _rows(counts) == _batch_counts(events)
-    assert os.path.isdir(f"{scratch_dir}/cp/commits")
-
-
-def test_stream_session_starts_once(spark, data_root, scratch_dir):
+    middle = events.agg(F.percentile_approx("event_post_ts", 0.5)).first()[0]
+    return events, events.where(F.col("event_post_ts") <= middle), events.where(F.col("event_post_ts") > middle)
+
+
+def test_late_rows_are_recounted_not_added(spark, halves, scratch_dir):
+    events, early, late = halves
+    assert _rows(state.fold_batches(spark, [(0, early)], scratch_dir)) == _batch_counts(early)
+    assert _rows(state.fold_batches(spark, [(0, early), (1, late)], scratch_dir)) == _batch_counts(events)
+    assert _rows(state.fold_batches(spark, [(0, early), (1, late)], scratch_dir)) == _batch_counts(events)
+
+
+def test_what_a_stopped_fold_left_is_ignored(spark, halves, scratch_dir):
+    events, early, late = halves
+    state.fold_batch(spark, early, scratch_dir, 0)
+    state.store_keys(spark, state.session_keys(late), scratch_dir, state.new_run())  # a run that ended before its commit
+    assert _rows(state.read_counts(spark, scratch_dir)) == _batch_counts(early)
+    assert _rows(state.fold_batches(spark, [(1, late)], scratch_dir)) == _batch_counts(events)
+
+
+def test_merge_resumes_and_takes_new_arrivals(spark, halves, data_root, scratch_dir):
+    events, early, _ = halves
+    assert _rows(incremental.merge_arrivals(spark, early, scratch_dir)) == _batch_counts(early)
+    done = len(state.commits(spark, scratch_dir))
+    assert _rows(incremental.merge_arrivals(spark, events, scratch_dir)) == _batch_counts(events)
+    assert len(state.commits(spark, scratch_dir)) > done
+    done = len(state.commits(spark, scratch_dir))
+    assert _rows(incremental.merge_arrivals(spark, events, scratch_dir)) == _batch_counts(events)
+    assert len(state.commits(spark, scratch_dir)) == done
+    folder = f"{data_root}/sf0.001"
+    assert _rows(incremental.incremental_counts_merge(spark, folder)) == _rows(incremental.incremental_counts_merge(spark, folder))
+
+
+def test_recount_reads_only_touched_dates(spark, scratch_dir):
+    rows = [(i, "A", f"2025-01-{i:02d}T10:00:00Z", dt.datetime(2025, 2, 1)) for i in range(1, 20)]
+    state.fold_batch(spark, _events(spark, rows), scratch_dir, 0)
+    runs = [r["run"] for r in state.commits(spark, scratch_dir)]
+    keys = state.read_runs(spark, f"{scratch_dir}/events", state.STORE_SCHEMA, runs).where(F.col("date").isin(dt.date(2025, 1, 3)))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_stream_equals_batch_and_resumes(spark, data_root, halves, scratch_dir):
+    events, early, late = halves
+    source, places = f"{scratch_dir}/arrivals", (f"{scratch_dir}/table", f"{scratch_dir}/cp")
+    early.coalesce(1).write.parquet(source, mode="append")
+    assert _rows(jobs.stream_daily_counts(spark, source, *places)) == _batch_counts(early)
+    late.coalesce(1).write.parquet(source, mode="append")
+    calendar = calendar_dates(read_day_calendar(spark, f"{data_root}/sf0.001"))
+    features = jobs.stream_daily_features(spark, source, calendar, *places)
+    assert _rows(jobs.stream_daily_counts(spark, source, *places)) == _batch_counts(events)
+    expected = activity.feature_rows(spark, f"{data_root}/sf0.001")
+    assert sorted(features.select(expected.columns).collect()) == sorted(expected.collect())
+
+
+def test_starts_are_emitted_once_and_late_rows_change_none(spark, scratch_dir):
+    source, table = f"{scratch_dir}/arrivals", f"{scratch_dir}/table"
+
+    def arrive(*rows):
+        _events(spark, rows).coalesce(1).write.parquet(source, mode="append")
+        return sorted((r.event_id, r.event_ts) for r in jobs.stream_session_starts(spark, source, table, f"{scratch_dir}/cp").collect())
+
+    january, day = dt.datetime(2025, 1, 1, 12), dt.timedelta(days=1)
+    assert arrive((1, "A", "2025-01-01T10:04:00Z", january)) == []
+    assert arrive((2, "A", "2025-01-01T10:00:00Z", january + 9 * day)) == []  # late, but in time: the session starts with it
+    first = arrive((3, "B", "2025-01-12T01:00:00Z", january + 11 * day))
+    assert [r[0] for r in first] == [2]
+    # Both come after their date was closed, the second within ten days of its own time.
+    assert arrive((4, "A", "2025-01-01T09:58:00Z", january + 12 * day), (5, "A", "2025-01-01T15:00:00Z", january + 10 * day)) == first
+    assert sorted(r.event_id for r in jobs.late_events(spark, table).collect()) == [4, 5]
+    for _ in range(2):
+        assert [r.event_id for r in jobs.finish_session_starts(spark, table).orderBy("event_id").collect()] == [2, 3]
+    assert [r[0] for r in arrive((6, "B", "2025-01-12T09:00:00Z", january + 12 * day))] == [2, 3]
+
+
+def test_all_starts_after_the_end_of_the_input(spark, data_root, scratch_dir):
     events = read_play_events(spark, f"{data_root}/sf0.001")
-    source = f"{scratch_dir}/arrivals"
-    ordered = events.withColumn("_k", F.ntile(3).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("event_post_ts")))
-    for k in (1, 2, 3):
-        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(source, mode="append")
-    starts = jobs.stream_session_starts(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/cp")
-    got = sorted((r["listener_id"], r["song_name"], r["event_ts"]) for r in starts.collect())
-    want = sorted(
-        (r["listener_id"], r["song_name"], r["event_time"])
-        for r in pipelines.session_starts(events.select("event_id", "listener_id", "song_name", "received_ts")).collect()
-    )
-    assert got == want
+    cuts = events.agg(F.percentile_approx("event_post_ts", [0.3, 0.6])).first()[0]
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = events if low is None else events.where(F.col("event_post_ts") > low)
+        part = part if high is None else part.where(F.col("event_post_ts") <= high)
+        part.coalesce(1).write.parquet(f"{scratch_dir}/arrivals", mode="append")
+    jobs.stream_session_starts(spark, f"{scratch_dir}/arrivals", f"{scratch_dir}/table", f"{scratch_dir}/cp")
+    got = jobs.finish_session_starts(spark, f"{scratch_dir}/table")
+    in_time = events.join(jobs.late_events(spark, f"{scratch_dir}/table"), ["event_id", "event_post_ts"], "left_anti")
+    want = pipelines.session_starts(in_time.select("event_id", "listener_id", "song_name", "received_ts"))
+    columns = ["listener_id", "song_name"]
+    assert sorted(got.select(*columns, "event_ts").collect()) == sorted(want.select(*columns, "event_time").collect())
