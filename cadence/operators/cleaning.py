@@ -81,3 +81,9 @@ def bad_timestamps(events: DataFrame, text: str = "received_ts") -> DataFrame:
     """Rows whose timestamp text is present but rejected, with a 'blank'/'unparseable' reason."""
     rejected = F.col(text).isNotNull() & parse_timestamp_text(text).isNull()
     return events.where(rejected).withColumn("reason", rejection_reason(text))
+
+
+def latest_versions(events: DataFrame, key: str = "event_id", posted: str = "event_post_ts") -> DataFrame:
+    """One whole row per ``key``, the one that arrived last; rows equal in both columns must be copies."""
+    latest = events.groupBy(key).agg(F.max_by(F.struct(*events.columns), posted).alias("_row"))
+    return latest.select("_row.*")

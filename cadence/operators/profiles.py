@@ -206,3 +206,22 @@ def weekly_rhythm(hour_starts: DataFrame, by: Sequence[str] = ("listener_id",))
         .groupBy(*by, F.element_at(names, F.col("day_pos")).alias("day_of_week"), "day_pos", "hour")
         .agg(F.sum("n").cast("bigint").alias("n_sessions"), F.count(F.lit(1)).alias("n_dates"))
     )
+
+
+def monthly_chart(item_days: DataFrame, ranked: str = "artist_name", song: str = "song_name", listener: str = "listener_id") -> DataFrame:
+    """Per UTC month, every ``ranked`` value by its sessions, with its rank in the month before.
+
+    ``item_days`` holds session counts per (listener, song, ranked, date).  Equal counts share a rank.
+    """
+    started = item_days.where(F.col("session_count") > 0).withColumn("month", F.trunc("date", "month"))
+    totals = started.groupBy("month", ranked).agg(
+        F.sum("session_count").alias("n_sessions"),
+        F.count_distinct(F.col(song)).alias("n_songs"),
+        F.count_distinct(F.col(listener)).alias("n_listeners"),
+    )
+    places = totals.withColumn("chart_rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("n_sessions"))))
+    history = Window.partitionBy(ranked).orderBy("month")
+    month_before = F.lag("month").over(history) == F.add_months("month", -1)
+    return places.withColumn("previous_rank", F.when(month_before, F.lag("chart_rank").over(history))).select(
+        "month", ranked, "chart_rank", "n_sessions", "n_songs", "n_listeners", "previous_rank"
+    )

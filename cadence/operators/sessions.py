@@ -24,10 +24,15 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def item_columns(item: str | Sequence[str]) -> list[str]:
+    """The columns that together name an item."""
+    return [item] if isinstance(item, str) else list(item)
+
+
 def event_gaps(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
-    item: str = "song_name",
+    item: str | Sequence[str] = "song_name",
     ts: str = "event_time",
     tiebreak: Sequence[str] = ("event_id", "event_post_ts"),
     chunk_minutes: int = 60,
@@ -38,7 +43,7 @@ def event_gaps(
     so among re-sent copies the earliest arrival comes first.  ``by``, ``item``
     and ``ts`` must not be null.
     """
-    group = [*by, item, "date"]
+    group = [*by, *item_columns(item), "date"]
     ties = [c for c in tiebreak if c in events.columns]
     micros = F.unix_micros(F.col(ts))
     rows = events.withColumn("_chunk", _chunk_of(micros, chunk_minutes))
@@ -64,13 +69,13 @@ def keep_session_starts(flagged: DataFrame) -> DataFrame:
 def sessionize(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
-    item: str = "song_name",
+    item: str | Sequence[str] = "song_name",
     ts: str = "event_time",
     tiebreak: Sequence[str] = ("event_id", "event_post_ts"),
     gap_minutes: int = 5,
 ) -> DataFrame:
     """Gaps and start flags for events that already carry ``ts`` and ``date``."""
-    kept = events.dropna(subset=[item, ts])  # the date is null exactly when the time is
+    kept = events.dropna(subset=[*item_columns(item), ts])  # the date is null exactly when the time is
     return session_start_flags(event_gaps(kept, by, item, ts, tiebreak), gap_minutes)
 
 
@@ -85,7 +90,7 @@ def _chunk_of(micros: Column, chunk_minutes: int) -> Column:
 
 
 def _chunked_times(
-    events: DataFrame, group: Sequence[str], item: str, ts: str, chunk_minutes: int, extra: Sequence[str] = ()
+    events: DataFrame, group: Sequence[str], item: str | Sequence[str], ts: str, chunk_minutes: int, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Distinct (group, extra, epoch micros) rows with ``_chunk``: time of day // chunk length.
 
@@ -93,7 +98,7 @@ def _chunked_times(
     """
     t = F.unix_micros(F.col(ts))
     return (
-        events.where(F.col(item).isNotNull() & F.col(ts).isNotNull())
+        events.dropna(subset=[*item_columns(item), ts])
         .select(*group, *extra, t.alias("_t"))
         .withColumn("_chunk", _chunk_of(F.col("_t"), chunk_minutes))
         .repartition(*group, "_chunk")
@@ -132,7 +137,7 @@ def _chunk_table(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame
 def session_start_chunks(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
-    item: str = "song_name",
+    item: str | Sequence[str] = "song_name",
     ts: str = "event_time",
     gap_minutes: int = 5,
     chunk_minutes: int = 60,
@@ -148,7 +153,7 @@ def session_start_chunks(
     in the chunk holding its time, so with 60-minute chunks the chunk is the
     UTC hour of the start.  Non-empty chunks without a start have count 0.
     """
-    group = [*by, item, "date"]
+    group = [*by, *item_columns(item), "date"]
     limit = gap_minutes * MICROS_PER_MINUTE
     chunks = _chunk_table(_chunk_rows(_chunked_times(events, group, item, ts, chunk_minutes), group, limit), group, limit)
     return chunks.select(*group, F.col("_chunk").alias("chunk"), F.col("_n").alias("session_count"))
@@ -157,7 +162,7 @@ def session_start_chunks(
 def session_start_counts(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
-    item: str = "song_name",
+    item: str | Sequence[str] = "song_name",
     ts: str = "event_time",
     gap_minutes: int = 5,
     chunk_minutes: int = 60,
@@ -168,13 +173,13 @@ def session_start_counts(
     rows per group.
     """
     chunks = session_start_chunks(events, by, item, ts, gap_minutes, chunk_minutes)
-    return chunks.groupBy(*by, item, "date").agg(F.sum("session_count").alias("session_count"))
+    return chunks.groupBy(*by, *item_columns(item), "date").agg(F.sum("session_count").alias("session_count"))
 
 
 def session_lengths(
     events: DataFrame,
     by: Sequence[str] = ("listener_id",),
-    item: str = "song_name",
+    item: str | Sequence[str] = "song_name",
     ts: str = "event_time",
     key: str = "event_id",
     gap_minutes: int = 5,
@@ -195,7 +200,7 @@ def session_lengths(
     per-chunk table; the checkpoint keeps their partitioning.
     """
     limit = gap_minutes * MICROS_PER_MINUTE
-    group = [*by, item, "date"]
+    group = [*by, *item_columns(item), "date"]
     times = _chunked_times(events, group, item, ts, chunk_minutes, [key])
     in_chunk = Window.partitionBy(*group, "_chunk").orderBy("_t", key).rowsBetween(Window.unboundedPreceding, 0)
     rows = _chunk_rows(times, group, limit, [key])

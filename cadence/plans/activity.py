@@ -168,6 +168,12 @@ def bad_timestamp_quarantine(spark: SparkSession, folder: str, output: str | Non
     return rows.select("event_id", "listener_id", "received_ts", "reason")
 
 
+def compact_event_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write and return the log with one row per event, the version that arrived last."""
+    latest = cleaning.latest_versions(read_play_events(spark, folder))
+    return write_and_reload(spark, latest, output_dir(spark, "compact_event_log", output))
+
+
 def clean_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cleaning job: quarantine bad times, write and return the session-start table."""
     events = read_play_events(spark, folder)

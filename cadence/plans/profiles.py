@@ -76,3 +76,10 @@ def listener_weekly_rhythm(spark: SparkSession, folder: str) -> DataFrame:
     events = read_play_events(spark, folder).select("listener_id", "song_name", "received_ts")
     hours = sessions.session_start_chunks(cleaning.with_event_time(events), LISTENER)
     return profiles.weekly_rhythm(hours, LISTENER)
+
+
+def monthly_artist_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly chart of artists by listening sessions; a song is told by its title and artist together."""
+    songs = ["song_name", "artist_name"]
+    events = cleaning.with_event_time(read_play_events(spark, folder).select("listener_id", *songs, "received_ts"))
+    return profiles.monthly_chart(sessions.session_start_counts(events, ("listener_id",), songs))

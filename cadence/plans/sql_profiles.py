@@ -103,3 +103,6 @@ SELECT listener_id,
   ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][isodow(date)] AS day_of_week,
   isodow(date)::INTEGER AS day_pos, hour::INTEGER AS hour, sum(n)::BIGINT AS n_sessions, count(*) AS n_dates
 FROM s GROUP BY ALL"""
+
+COMPACT_EVENT_LOG_SQL = """
+SELECT * FROM play_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_post_ts DESC) = 1"""

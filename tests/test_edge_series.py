@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import classify, hypothesis, profiles, sessions, summaries
+from cadence.operators import classify, cleaning, hypothesis, profiles, sessions, summaries
 from cadence.plans import activity, exports
 from cadence.sources.csv_io import read_csv, write_csv
 
@@ -93,3 +93,15 @@ def test_series_tables_and_csv_stages(spark, data_root):
     trend = [tuple(r) for r in activity.trend_series(spark, folder).collect()]
     assert trend == sorted((r.listener_id, r.date, r.session_count, r.rolling_avg) for r in features)
     assert sorted(exports.csv_stage_sink(spark, folder).collect()) == sorted(features)
+
+
+def test_monthly_chart_of_artists(spark):
+    rows = [  # listener, song, artist, time; made up
+        (1, "A", "x", "2025-01-06T10:00:00Z"), (1, "A", "x", "2025-01-06T10:04:00Z"), (1, "A", "y", "2025-01-06T10:02:00Z"),
+        (2, "B", "x", "2025-01-31T23:59:00Z"), (2, "B", "x", "2025-02-01T00:01:00Z"), (2, "B", "x", "2025-04-01T00:01:00Z"),
+        (2, "B", None, "2025-02-01T00:01:00Z"), (1, "C", "y", "2025-02-02T00:00:00Z"), (1, None, "y", "2025-02-03T00:00:00Z"),
+    ]
+    events = cleaning.with_event_time(spark.createDataFrame(rows, "listener_id long, song_name string, artist_name string, received_ts string"))
+    chart = profiles.monthly_chart(sessions.session_start_counts(events, item=["song_name", "artist_name"]))
+    assert sorted((r.month.month, *r[1:]) for r in chart.collect()) == [
+        (1, "x", 1, 2, 2, 2, None), (1, "y", 2, 1, 1, 1, None), (2, "x", 1, 1, 1, 1, 1), (2, "y", 1, 1, 1, 1, 2), (4, "x", 1, 1, 1, 1, None)]

@@ -27,6 +27,7 @@ CASES = {
     "daily_features": (activity.daily_features, sql_activity.DAILY_FEATURES_SQL),
     "daily_features_single_series": (activity.daily_features_single_series, sql_activity.DAILY_FEATURES_SINGLE_SERIES_SQL),
     "clean_activity": (activity.clean_activity, sql_activity.CLEAN_ACTIVITY_SQL),
+    "compact_event_log": (activity.compact_event_log, sql_profiles.COMPACT_EVENT_LOG_SQL),
     "csv_round_trip": (exports.csv_round_trip, sql_activity.CLEAN_ACTIVITY_SQL),
     "describe_columns": (summaries.describe_columns, sql_summaries.DESCRIBE_COLUMNS_SQL),
     "mean_by_day_of_week": (summaries.mean_by_day_of_week, sql_summaries.MEAN_BY_DAY_OF_WEEK_SQL),
