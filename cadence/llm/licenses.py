@@ -1,7 +1,8 @@
-"""License notices in texts: fixed phrases, and lines that hold most words of a known notice.
+"""License notices in texts: fixed phrases, and lines or runs of words that hold most words of a known notice.
 
 The second is an exact set-similarity join between the lines of all texts and the templates.  A
-line matches when it contains at least CONTAINMENT of a template's distinct words.  Words are put
+line matches when it contains at least CONTAINMENT of a template's distinct words.  So does a run
+of words over line breaks, if it is hardly longer than the template; this finds wrapped notices.  Words are put
 in one order for the whole corpus, rare ones first.  A match must then share a word among the
 first few of both sides, so only lines with such a word meet a template; their lengths and the
 places of the shared word rule out most of these before the sets are compared.
@@ -67,27 +68,59 @@ def template_sets(templates: tuple[tuple[str, str], ...], containment: float) ->
     return [(label, words, math.ceil(containment * len(words) - 1e-9)) for label, words in sets]
 
 
+def span(text: str, containment: float) -> int:
+    """Most words of a run that may match the template ``text``; they leave room for a few others in between."""
+    return math.ceil(len("".join(c if c.isalnum() else " " for c in text).split()) / containment - 1e-9)
+
+
+def runs(text: Column, templates: tuple[tuple[str, str], ...], containment: float) -> Column:
+    """Overlapping runs of a text's words, as array of (words, run), such that every span of a template lies in one.
+
+    Texts of one line have none.  A match lacks too few words to miss all of a template's longest
+    ones, so runs without any of these are left out.
+    """
+    sets = template_sets(templates, containment)
+    known = F.lit(sorted(set().union(*(words for _, words, _ in sets))))
+    telling = F.lit(sorted({w for _, words, least in sets for w in sorted(words, key=lambda w: (-len(w), w))[: len(words) - least + 1]}))
+    step = max(span(t, containment) for _, t in templates)
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step))
+        return F.filter(F.transform(starts, lambda i: F.slice(words, i + 1, 2 * step)), lambda run: F.arrays_overlap(run, telling))
+
+    found = F.flatten(F.transform(F.array(words_of(F.lower(text))), cut))
+    found = F.transform(found, lambda run: F.struct(F.array_intersect(run, known).alias("words"), run.alias("run")))
+    return F.when(text.contains("\n"), found).otherwise(F.array().cast("array<struct<words:array<string>,run:array<string>>>"))
+
+
 def match_templates(lines: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """doc_id, label and share for every template and line of ``lines`` (doc_id, words) that match.
 
     ``words`` are a line's distinct words that any template has.  The order of words comes from
     their frequency in all these lines; it decides how few pairs are compared, never the result.
+    Where a column ``run`` holds words in their order, those that match must lie within the
+    template's span.
     """
     spark, sets = lines.sparkSession, template_sets(templates, containment)
     often = {r["w"]: r["count"] for r in lines.select(F.explode("words").alias("w")).groupBy("w").count().collect()}
     order = sorted(set().union(*(words for _, words, _ in sets)), key=lambda w: (often.get(w, 0), w))
     starts = []
-    for no, (label, words, least) in enumerate(sets):
+    for no, ((label, words, least), (_, text)) in enumerate(zip(sets, templates, strict=True)):
         ranked = [w for w in order if w in words]
-        starts += [(no, label, ranked, least, w, at) for at, w in enumerate(ranked[: len(ranked) - least + 1])]
-    index = spark.createDataFrame(starts, "no int, label string, template array<string>, least int, word string, t_at int")
+        starts += [(no, label, ranked, least, span(text, containment), w, at) for at, w in enumerate(ranked[: len(ranked) - least + 1])]
+    index = spark.createDataFrame(starts, "no int, label string, template array<string>, least int, span int, word string, t_at int")
     fewest = min(least for _, _, least in sets)
-    ranked = lines.select("doc_id", F.array_intersect(F.lit(order), "words").alias("line")).where(F.size("line") >= fewest)
-    front = ranked.select("doc_id", "line", F.posexplode(F.slice("line", F.lit(1), F.size("line") - fewest + 1)).alias("l_at", "word"))
+    run = F.col("run") if "run" in lines.columns else F.lit(None).cast("array<string>")
+    ranked = lines.select("doc_id", run.alias("run"), F.array_intersect(F.lit(order), "words").alias("line")).where(F.size("line") >= fewest)
+    front = ranked.select("doc_id", "run", "line", F.posexplode(F.slice("line", F.lit(1), F.size("line") - fewest + 1)).alias("l_at", "word"))
     left = F.least(F.size("template") - F.col("t_at"), F.size("line") - F.col("l_at"))
     shared = F.size(F.array_intersect("line", "template"))
     met = front.join(F.broadcast(index), "word").where((F.size("line") >= F.col("least")) & (left >= F.col("least")))
-    return met.where(shared >= F.col("least")).select("doc_id", "label", (shared / F.size("template")).alias("share"))
+    met = met.withColumn("shared", shared).where(F.col("shared") >= F.col("least"))
+    places = F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("span") + 1, F.lit(1)))
+    close = F.array_max(F.transform(places, lambda i: F.size(F.array_intersect(F.slice("run", i, F.col("span")), "template"))))
+    met = met.withColumn("shared", F.when(F.col("run").isNull(), F.col("shared")).otherwise(close)).where(F.col("shared") >= F.col("least"))
+    return met.select("doc_id", "label", (F.col("shared") / F.size("template")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -102,13 +135,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     known = F.lit(sorted(set().union(*(words for _, words, _ in sets))))
     fewest = min(least for _, _, least in sets)
     read = docs.select("doc_id", text_or_empty().alias("text"))
-    lines = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.array_intersect(F.split(x, GAP), known))
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.struct(
+        F.array_intersect(F.split(x, GAP), known).alias("words"), F.lit(None).cast("array<string>").alias("run")))
     told = read.select(
         "doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), phrase_places(F.col("text")).alias("places"),
-        F.filter(lines, lambda x: F.size(x) >= fewest).alias("lines"))
+        F.filter(F.concat(lines, runs(F.col("text"), TEMPLATES, CONTAINMENT)), lambda x: F.size(x["words"]) >= fewest).alias("lines"))
     # The texts are read once; what is left of them is short.
     told = cut_lineage(told.select("doc_id", once_per_row("n_words", "places", "lines")))
-    found = match_templates(told.select("doc_id", F.explode("lines").alias("words")))
+    found = match_templates(told.select("doc_id", F.inline("lines")))
     found = found.groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     base = F.array_distinct("places.label")
     every = F.array_union(base, F.coalesce("more", F.array().cast("array<string>")))

@@ -39,3 +39,17 @@ def test_join_equals_comparing_all_sets(spark):
         found = li.match_templates(spark.createDataFrame(lines, "doc_id long, words array<string>"), templates, share)
         want = {(i, label) for i, ws in lines for label, t in templates if len(set(t.split()) & set(ws)) >= share * len(t.split()) - 1e-9}
         assert {(r.doc_id, r.label) for r in found.collect()} == want
+
+
+def test_wrapped_notices(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not"
+    texts = {f"{label} {i}": text for label, notice in (("bsd", bsd), ("mpl", mpl)) for i, text in enumerate((
+        notice, "/* " + notice, "word " * 37 + notice + " word" * 50, "\n# ".join(notice.split()), "\r\n\r\n" + notice.replace("\n", "\r\n")))}
+    texts |= {f"{t[1]} all {i}": "\n".join(["other words"] * i + t[1].split()) for i, t in enumerate(li.TEMPLATES)}
+    apart = "\n".join(w + " and some other words" for w in li.TEMPLATES[3][1].split())
+    docs = spark.createDataFrame([*enumerate(texts.values()), (-1, apart)], "doc_id long, text string")
+    rows = {r.doc_id: r.labels.split(",") for r in li.scan_licenses(docs).collect()}
+    labels = [k.split()[0] for k in list(texts)[:10]] + [label for label, _ in li.TEMPLATES]
+    assert [label for i, label in enumerate(labels) if label not in rows[i]] == []
+    assert rows[-1] == [""]
