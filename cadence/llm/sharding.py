@@ -1,9 +1,10 @@
 """Sharding by balanced label propagation: linked documents move together, shards stay even.
 
 Documents with the same link key are linked.  Every document starts in a shard given by a hash.
-Then, step by step, linked documents move to the open shard where most of their neighbours are.
-A shard lets in no more than its quota has room for; when more want to come, a hash of the document
-decides who does.  In the end documents without links even out the shards exactly.
+Linked documents then take over the shard where most of their neighbours are.  Shards exchange them
+freely, so full ones take part as well.  Where more want to be than a shard's quota allows, some
+groups go on, each as a whole, to shards with room, until the number of documents that have to be
+parted from their group stops falling.  In the end documents without links even out the shards exactly.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from cadence.llm.common import cut_lineage, read_documents, running_total, text_or_empty
 
 SHARDS = 40
-STEPS = 12  # most steps; it ends sooner when hardly any document moves
-SETTLED = 0.001  # share of linked documents that may still want to move at the end
+PATIENCE = 4  # steps without a gain after which groups stay where they are
 ORDER_PARTS = 1024  # parts in which the documents of a shard are put in order
 
 
@@ -29,33 +29,49 @@ def quotas(n: int, shards: int) -> list[int]:
     return [n // shards + (s < n % shards) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, quota: list[int], steps: int = STEPS) -> DataFrame:
-    """Move the rows of ``linked`` (node, link, shard) towards their neighbours, within ``quota``.
+def gather(linked: DataFrame, quota: list[int]) -> DataFrame:
+    """link, part, n and shard: where the rows of ``linked`` (link, shard) have most neighbours.
 
-    Neighbours are counted per link and shard first, so a link that holds a large share of all rows
-    still has at most one count per shard.  One with more documents than a shard's quota calls them
-    to as many shards as it needs.  The driver sees one row per shard.
+    A link with more documents than a shard's quota is called to as many shards as it needs, one for
+    each ``part`` of ``n`` documents.  Neighbours are counted per link and shard first, so a link
+    that holds a large share of all rows still has at most one count per shard.
     """
-    now, most = linked, max(1, max(quota))
-    for step in range(steps):
-        load = {r["shard"]: r["count"] for r in now.groupBy("shard").count().collect()}
+    counts = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
+    # A hash of the link decides between equal counts.
+    ranked = F.sort_array(F.collect_list(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")), asc=False)
+    groups = counts.groupBy("link").agg(F.sum("n").alias("all"), ranked.alias("ranked")).where(F.col("all") > 1)
+    parts = F.ceil(F.col("all") / max(1, max(quota))).cast("int")
+    groups = groups.select("link", "all", parts.alias("parts"), F.posexplode(F.slice("ranked", F.lit(1), parts)).alias("part", "call"))
+    size = F.floor((F.col("all") + F.col("parts") - 1 - F.col("part")) / F.col("parts"))
+    return groups.select("link", "part", size.alias("n"), F.col("call.shard").alias("shard"))
+
+
+def settle(groups: DataFrame, quota: list[int]) -> DataFrame:
+    """Move rows of ``groups`` (link, part, n, shard) from shards beyond their ``quota`` to others with room.
+
+    The driver sees one row per shard.
+    """
+    now = best = cut_lineage(groups)
+    least, idle, step = None, 0, 0
+    while True:
+        load = {r["shard"]: r["n"] for r in now.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        beyond = [max(0, load.get(s, 0) - q) for s, q in enumerate(quota)]
+        if least is None or sum(beyond) < least:
+            best, least, idle = now, sum(beyond), 0
+        else:
+            idle += 1
+        if not least or idle == PATIENCE:
+            return best
         room = [max(0, q - load.get(s, 0)) for s, q in enumerate(quota)]
-        # A full shard keeps its documents but calls no others; a hash of the link decides between equal counts.
-        call = F.when(_pick(F.col("shard"), room) > 0, F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard"))
-        calls = now.groupBy("link", "shard").agg(F.count("*").alias("n")).groupBy("link").agg(
-            F.slice(F.sort_array(F.collect_list(call), asc=False), 1, F.ceil(F.sum("n") / most).cast("int")).alias("calls"),
-            F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("here"))
-        lot = F.xxhash64("node", F.lit(step))
-        call = F.get("calls", F.pmod(lot, F.size("calls")).cast("int"))
-        follows = ~F.array_contains("calls.shard", F.col("shard")) & (call["n"] >= F.col("here")[F.col("shard")])
-        asked = cut_lineage(now.join(calls, "link").select("node", "link", "shard", F.when(follows, call["shard"]).alias("to")))
-        coming = {r["to"]: r["count"] for r in asked.where("to is not null").groupBy("to").count().collect()}
-        let_in = [min(1.0, room[s] / coming[s]) if s in coming else 0.0 for s in range(len(quota))]
-        goes = F.col("to").isNotNull() & (F.pmod(F.shiftright(lot, 20), F.lit(1 << 20)) < (1 << 20) * _pick(F.col("to"), let_in))
-        now = asked.select("node", "link", F.when(goes, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-        if sum(coming.values()) <= SETTLED * sum(load.values()):
-            break
-    return now
+        before = [(sum(room[:s]), s) for s, r in enumerate(room) if r]
+        table = F.array(*[F.struct(F.lit(b).cast("long").alias("from"), F.lit(s).alias("shard")) for b, s in before])
+        leaving = [x / load[s] if x else 0.0 for s, x in enumerate(beyond)]
+        leaves = F.pmod(F.xxhash64("link", "part", F.lit(step)), F.lit(1 << 30)) < (1 << 30) * _pick(F.col("shard"), leaving)
+        draw = F.pmod(F.xxhash64("part", "link", F.lit(step)), F.lit(sum(room)))
+        drawn = now.withColumn("to", F.when(leaves, F.element_at(F.filter(table, lambda x: x["from"] <= draw), -1)["shard"]))
+        fits = F.col("to").isNotNull() & (F.col("n") <= _pick(F.col("to"), room))
+        now = cut_lineage(drawn.select("link", "part", "n", F.when(fits, F.col("to")).otherwise(F.col("shard")).alias("shard")))
+        step += 1
 
 
 def even_out(placed: DataFrame, quota: list[int]) -> DataFrame:
@@ -95,12 +111,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text, F.length(text)).alias("link"), F.monotonically_increasing_id().alias("node")))
     quota = quotas(told.count(), shards)
-    groups = told.groupBy("link").count().where("count > 1").select("link")
-    start = told.select("node", "link", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("first"))
-    linked = start.join(groups, "link").select("node", "link", F.col("first").alias("shard"))
-    found = propagate(linked, quota).select("node", "shard")
-    placed = told.drop("link").join(found, "node", "left").withColumns({
-        "linked": F.col("shard").isNotNull(), "shard": F.coalesce("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))})
+    told = told.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
+    homes = settle(gather(told, quota), quota).groupBy("link").agg(F.sort_array(F.collect_list(F.struct("part", "shard"))).alias("homes"))
+    home = F.get("homes", F.pmod(F.xxhash64("node", F.lit("part")), F.size("homes")).cast("int"))["shard"]
+    placed = told.join(homes, "link", "left").withColumns({
+        "linked": F.col("homes").isNotNull(), "shard": F.coalesce(home, "shard")}).drop("link", "homes")
     return even_out(placed, quota).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
