@@ -2,7 +2,7 @@
 
 Documents are encoded and laid end to end in the order of their ids.  The stream is cut into shards
 of whole documents.  In each, frequent pairs of neighbouring ids are replaced by new symbols, over
-and over, so what repeats within a shard is stored once.  A shard keeps its rules, the number of ids
+and over, so what occurs four times or more in a shard is stored once.  A shard keeps its rules, the number of ids
 that each rule stands for, and the shortened sequence; with those numbers a reader finds any range
 of ids without expanding what lies before it.
 """
@@ -27,8 +27,7 @@ from cadence.workspace import job_dir
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # stands after every document
 SHARD_IDS = 1 << 20  # a shard is closed when it has so many ids
-LEAST_COUNT = 8  # a pair that occurs less often gets no rule
-LEAST_GAIN = 0.05  # a round that shortens the sequence by less is the last
+LEAST_COUNT = 4  # a rule takes three numbers and each use of it saves one, so it pays from here on
 SLOTS = 1 << 18
 
 # A row is a shard. ``start`` counts the ids before it in its part; numbers in binary columns are little-endian.
@@ -91,27 +90,36 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
 def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """First rule's symbol, rules (left and right symbol of each), their lengths, and the sequence that ``ids`` become.
 
-    A round replaces all pairs that occur ``least`` times or more, from left to right where they
-    overlap.  Pairs are looked up in a hash table with one place per slot; where two frequent pairs
-    fall into one slot, the rarer waits for the next round.
+    Rounds go on until no pair occurs ``least`` times.  Where frequent pairs overlap, a round takes the
+    more frequent one, so the most frequent of all is always replaced everywhere.  Pairs are looked
+    up in a hash table with one place per slot; where two frequent pairs fall into one slot, the
+    rarer waits for a later round.
     """
     first = symbol = int(ids.max(initial=0)) + 1
     sequence, rules, lengths = ids.astype(np.int64), [np.zeros(0, np.int64)], np.ones(first, np.int64)
     while len(sequence) > 1:
         pairs = sequence[:-1] << 32 | sequence[1:]
+        # Of equal pairs that overlap, as in a run of one symbol, every second counts.
+        same = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+        if len(same):
+            begins = np.maximum.accumulate(np.where(np.diff(same, prepend=-2) > 1, same, 0))
+            pairs[same[(same - begins) % 2 == 0]] = -1
         ranked = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1], [True])))
         counts = np.diff(edges)
-        often = ranked[edges[:-1][counts >= least]][np.argsort(counts[counts >= least], kind="stable")]
-        table = np.full(SLOTS, -1, np.int64)
-        table[_slot(often)] = often
-        at = np.flatnonzero(table[_slot(pairs)] == pairs)
-        places = np.arange(len(at))
-        begins = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, places, 0))
-        at = at[(places - begins) % 2 == 0]
-        if len(at) < max(1, LEAST_GAIN * len(sequence)):
+        found = ranked[edges[:-1]]
+        frequent = (counts >= least) & (found >= 0)
+        often = found[frequent][np.lexsort((_slot(found[frequent]), counts[frequent]))]
+        if not len(often):
             break
-        used, which = np.unique(pairs[at], return_inverse=True)
+        table, rank = np.full(SLOTS, -2, np.int64), np.zeros(SLOTS, np.int64)
+        table[_slot(often)], rank[_slot(often)] = often, np.arange(1, len(often) + 1)
+        slots = _slot(pairs)
+        ranks = np.where(table[slots] == pairs, rank[slots], 0)
+        at = np.flatnonzero((ranks > np.append(0, ranks[:-1])) & (ranks > np.append(ranks[1:], 0)))
+        used, which, uses = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        pays = uses >= least
+        at, which, used = at[pays[which]], (np.cumsum(pays) - 1)[which[pays[which]]], used[pays]
         sequence[at] = symbol + which
         sequence = np.delete(sequence, at + 1)
         rules.append(used)

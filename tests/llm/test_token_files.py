@@ -65,3 +65,17 @@ def test_tables_are_read_back_in_order(spark, scratch_dir):
 def test_empty_table(spark, scratch_dir):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch_dir}/files")
     assert read_token_files(spark, f"{scratch_dir}/files").collect() == []
+
+
+def test_pairs_are_replaced_until_no_rule_would_pay():
+    import numpy as np
+
+    from cadence.llm import token_files
+
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 40_000, 300)
+    ids = np.concatenate([x for _ in range(4) for x in (passage, rng.integers(0, 40_000, 5000))] + [np.full(99, 7)]).astype("<u4")
+    first, rules, lengths, symbols = token_files.build_grammar(ids)
+    assert (token_files.ShardReader(first, rules, lengths, symbols).read(0, len(ids)) == ids).all()
+    assert lengths.max() == 300 and (symbols == first + lengths.argmax()).sum() == 4  # each copy is one symbol
+    assert (rules >= first).any()
