@@ -1,8 +1,10 @@
 """Phrases whose words stand together far more often than apart, per language.
 
 Phrases of one to four words are counted over whole texts, shorter ones first.  A phrase can't be
-frequent unless its parts are, so longer ones are counted only where a bit table of fixed size holds all their parts.
-That table may hold a few phrases too many, never one too few, so no count is lost.
+frequent unless its parts are, so longer ones are looked at only where a bit table of fixed size holds all their parts.
+Most of these are still rare.  They are first counted by a hash of their words, in sorted pages of hashes
+that take little room, and only what is frequent there is counted by its words.  Tables and hashes may
+let a few phrases too many through, never one too few, so the counts are exact.
 
 The counts of frequent phrases are then kept as two sorted streams.  In prefix order a phrase comes after
 all phrases that it begins with, in suffix order after all that it ends with.  One walk over each
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ NO_LANGUAGE = "und"
 
 FILTER_BITS = 1 << 26  # 8 MB on every worker, whatever the input
 SLICE = 1 << 23  # bytes of text that are counted at a time
+RANGE_WORDS = 1 << 19  # words of the corpus for each range of hashes that one task adds up
 BREAK, BLANK = b".", b" "
 # A-Z as a-z, a tab as a blank, and every mark or line break that ends a piece of text as a full stop.
 READ_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
@@ -79,16 +82,19 @@ class Words:
         """The phrases of ``length`` words from the places ``at`` on."""
         return pc.binary_join_element_wise(*[self.names.take(pa.array(self.numbers[at + i])) for i in range(length)], BLANK)
 
+    def joined(self) -> np.ndarray:
+        """Whether a word and the next one are in the same piece, for all words but the last."""
+        return self.pieces[1:] == self.pieces[:-1]
+
 
 def _has(table: np.ndarray, place: np.ndarray) -> np.ndarray:
     place = place & np.uint64(FILTER_BITS - 1)
     return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, group number of every key, and size of every group of equal keys."""
-    _, first, group, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return first, group, counts
+def _chained(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a phrase with one more word."""
+    return (phrase ^ (word >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -97,30 +103,48 @@ def count_words(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
     yield words.names, np.bincount(words.numbers, minlength=len(words.names))
 
 
-def count_pairs(words: Words, often: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """How often each two words stand side by side, of which the table ``often`` holds both."""
-    known = _has(often, words.hashes())[words.numbers]
-    at = np.flatnonzero(known[1:] & known[:-1] & (words.pieces[1:] == words.pieces[:-1]))
-    keys, counts = np.unique(words.numbers[at] * len(words.names) + words.numbers[at + 1], return_counts=True)
-    sides = [words.names.take(pa.array(side)) for side in np.divmod(keys, len(words.names))]
-    yield pc.binary_join_element_wise(*sides, BLANK), counts
+def hash_pairs(words: Words, often: np.ndarray) -> np.ndarray:
+    """Hashes of every two words side by side, of which the table ``often`` holds both."""
+    hashes = words.hashes()
+    known = _has(often, hashes)[words.numbers]
+    at = np.flatnonzero(known[1:] & known[:-1] & words.joined())
+    return _chained(hashes[words.numbers[at]], hashes[words.numbers[at + 1]])
 
 
-def count_longer(words: Words, often: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """How often each phrase of three words and more occurs, of which the table ``often`` holds all pairs."""
+def longer_phrases(words: Words, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, places and hashes of the phrases of two words and more, of which the table ``pairs`` holds all pairs."""
     hashes = words.hashes()[words.numbers]
-    pair = _has(often, _pair_place(hashes[:-1], hashes[1:])) & (words.pieces[1:] == words.pieces[:-1])
+    phrase = _chained(hashes[:-1], hashes[1:])
+    pair = _has(pairs, phrase) & words.joined()
     at = np.flatnonzero(pair)
-    group = _grouped(words.numbers[at] * len(words.names) + words.numbers[at + 1])[1]
+    phrase = phrase[at]
+    yield 2, at, phrase
     for length in range(3, LONGEST + 1):
         more = np.append(pair, [False] * length)[at + length - 2]
-        at, group = at[more], group[more]
-        first, group, counts = _grouped(group * len(words.names) + words.numbers[at + length - 1])
+        at = at[more]
+        phrase = _chained(phrase[more], hashes[at + length - 1])
+        yield length, at, phrase
+
+
+def hash_longer(words: Words, pairs: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases of three words and more, of which the table ``pairs`` holds all pairs."""
+    return np.concatenate([phrase for length, _, phrase in longer_phrases(words, pairs) if length > 2])
+
+
+def count_phrases(words: Words, pairs: np.ndarray, longer: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """How often each phrase of two words and more occurs that the tables hold."""
+    for length, at, phrase in longer_phrases(words, pairs):
+        if length > 2:
+            at = at[_has(longer, phrase)]
+        group = words.numbers[at]
+        for i in range(1, length):  # numbers of phrases, from those of their beginnings
+            _, first, group, counts = np.unique(
+                group * len(words.names) + words.numbers[at + i], return_index=True, return_inverse=True, return_counts=True)
         yield words.phrases(at[first], length), counts
 
 
-def _pair_place(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a ^ (b >> np.uint64(7))
+def _read(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
 
 
 def counted(docs: DataFrame, count, *args) -> DataFrame:
@@ -139,14 +163,42 @@ def counted(docs: DataFrame, count, *args) -> DataFrame:
                         table = pa.Table.from_arrays([langs, phrases, pa.array(counts, pa.int64())], schema=schema)
                         yield from table.to_batches(max_chunksize=1 << 16)
 
-    read = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return read.mapInArrow(run, COUNTS_SCHEMA).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return _read(docs).mapInArrow(run, COUNTS_SCHEMA).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def bit_table(phrases: DataFrame, place: Column) -> np.ndarray:
-    """FILTER_BITS bits, those at the places of ``phrases`` set; made on the cluster, so its size doesn't depend on them."""
+def frequent_hashes(docs: DataFrame, hashes, table: np.ndarray, least: int, n_words: int) -> DataFrame:
+    """The hashes that ``hashes`` gives ``least`` times or more in all texts, as the column ``hash``.
+
+    A slice's hashes are sorted and cut into pages, one for each of as many ranges as keep a range small.
+    """
+    bits = max(0, (n_words // RANGE_WORDS).bit_length())
+    page = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else []
+        for batch in batches:
+            for data in slices(batch["text"].to_pylist()):
+                found, counts = np.unique(hashes(Words(data), table), return_counts=True)
+                cuts = [0, *np.searchsorted(found, starts), len(found)]
+                rows = [(i, found[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), page.types)], schema=page)
+
+    def add_up(pages: pa.Table) -> pa.Table:
+        found, counts = (np.frombuffer(b"".join(pages[c].to_pylist()), t) for c, t in (("hashes", np.int64), ("counts", np.uint32)))
+        order = np.argsort(found, kind="stable")
+        found, counts = found[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        return pa.table({"hash": found[starts[np.add.reduceat(counts, starts) >= least]]})
+
+    pages = _read(docs).select("text").mapInArrow(run, "range int, hashes binary, counts binary")
+    return pages.groupBy("range").applyInArrow(add_up, "hash long")
+
+
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, one set for the low bits of each ``hash``; made on the cluster, so its size doesn't depend on their number."""
     at = F.expr("p + 1")
-    parts = phrases.select(place.bitwiseAND(FILTER_BITS - 1).alias("p")).groupBy(F.bitmap_bucket_number(at).alias("part"))
+    parts = hashes.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("p")).groupBy(F.bitmap_bucket_number(at).alias("part"))
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     for r in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect():
         start = (r["part"] - 1) * len(r["bits"])
@@ -161,14 +213,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """
     enough = F.col("f") >= least
     words = cut_lineage(counted(docs, count_words).where(enough | (F.length("phrase") == 0)))
-    often = bit_table(words.where(enough), F.xxhash64("phrase"))
-    pairs = cut_lineage(counted(docs, count_pairs, often).where(enough))
-    first, second = (F.xxhash64(F.split(F.col("phrase").cast("string"), " ")[i].cast("binary")) for i in (0, 1))
-    often = bit_table(pairs, first.bitwiseXOR(F.shiftrightunsigned(second, 7)))
-    longer = cut_lineage(counted(docs, count_longer, often).where(enough))
+    n_words = words.where(F.length("phrase") == 0).agg(F.sum("f")).first()[0] or 0
+    table = bit_table(words.where(enough).select(F.xxhash64("phrase").alias("hash")))
+    pairs = bit_table(frequent_hashes(docs, hash_pairs, table, least, n_words))
+    longer = bit_table(frequent_hashes(docs, hash_longer, pairs, least, n_words))
+    phrases = cut_lineage(counted(docs, count_phrases, pairs, longer).where(enough))
     phrase = F.col("phrase").cast("string")
     parts = F.when(phrase == "", F.array().cast("array<string>")).otherwise(F.split(phrase, " "))
-    return words.union(pairs).union(longer).select("lang", parts.alias("words"), "f")
+    return words.union(phrases).select("lang", parts.alias("words"), "f")
 
 
 def part_counts(phrases: DataFrame, name: str) -> DataFrame:
