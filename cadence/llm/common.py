@@ -20,16 +20,16 @@ MEMO = 500_000  # results that a Python worker remembers, some 150 MB
 
 
 class Memo(dict):
-    """Remembers up to MEMO results of ``solve`` by their argument."""
+    """Remembers up to ``most`` results of ``solve`` by their argument."""
 
-    def __init__(self, solve: Callable[[str], Any]):
+    def __init__(self, solve: Callable[[str], Any], most: int = MEMO):
         super().__init__()
-        self.solve = solve
+        self.solve, self.most = solve, most
 
     def __missing__(self, text: str) -> Any:
         found = self.solve(text)
         if len(text) <= 64:
-            if len(self) >= MEMO:
+            if len(self) >= self.most:
                 self.clear()
             self[text] = found
         return found

@@ -26,7 +26,8 @@ from cadence.workspace import job_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # stands after every document
-SHARD_IDS = 1 << 20  # a shard is closed when it has so many ids
+SHARD_IDS = 1 << 19  # a shard is closed when it has so many ids
+WORDS = 1 << 17  # short words that a worker remembers while it encodes a partition, some 30 MB
 LEAST_COUNT = 4  # a rule takes three numbers and each use of it saves one, so it pays from here on
 SLOTS = 1 << 18
 
@@ -54,8 +55,7 @@ class IdEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenize = self.tokenizer.model.tokenize
-        self.of_part = Memo(self._part)
-        self.of_word = Memo(self._word)
+        self.of_word = Memo(self._word, WORDS)
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
@@ -68,7 +68,8 @@ class IdEncoder:
 
     def _word(self, word: str) -> bytes:
         if self.PLAIN.fullmatch(word):
-            return b"".join(map(self.of_part.__getitem__, self.PARTS.findall(word.lower())))
+            parts = self.PARTS.findall(word.lower())
+            return self._part(word) if parts == [word] else b"".join(map(self.of_word.__getitem__, parts))
         return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
@@ -168,7 +169,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([END_ID], "<u4").tobytes()
+        encode, words, end = encoder(vocabulary).encode, encoder(vocabulary).of_word, np.array([END_ID], "<u4").tobytes()
         part, number, start, held = 0, 0, 0, []
 
         def close() -> pa.RecordBatch:
@@ -189,6 +190,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
                 if size >= shard_ids:
                     yield close()
                     number, start, size, held = number + 1, start + size, 0, []
+        words.clear()
         if held:
             yield close()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ from cadence.llm.token_files import (
     VOCABULARY_FILE,
     ShardReader,
     build_grammar,
+    document_token_files,
     encoder,
     read_token_files,
     write_token_files,
@@ -79,3 +81,15 @@ def test_pairs_are_replaced_until_no_rule_would_pay():
     assert (token_files.ShardReader(first, rules, lengths, symbols).read(0, len(ids)) == ids).all()
     assert lengths.max() == 300 and (symbols == first + lengths.argmax()).sum() == 4  # each copy is one symbol
     assert (rules >= first).any()
+
+
+def test_checksums_of_a_folder_of_documents(spark, scratch_dir):
+    texts = {3: "It's ONE text, isn't it?", 1: None, 2: "naïve café " * 50, 9: "<|endoftext|> x y"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in document_token_files(spark, scratch_dir).collect()}
+    start = 0
+    for doc_id, text in sorted(texts.items()):
+        ids = [*tokenizer().encode(text or "", add_special_tokens=False).ids, END_ID]
+        crc = zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert (found[doc_id].start, found[doc_id].n_tokens, found[doc_id].ids_crc32) == (start, len(ids), crc)
+        start += len(ids)
