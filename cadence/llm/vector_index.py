@@ -26,9 +26,9 @@ from cadence.llm.common import cut_lineage
 
 K = 20
 TARGET = 0.97  # share of the sample's true neighbours that the lists read must hold
-SAMPLE = 65_536  # vectors that centres and reach are fitted on, about
-TRIALS = 256  # sampled vectors that are used as queries to measure the reach
-LIST_ROWS, MOST_LISTS = 1024, 2048  # rows of a list while there are fewer than MOST_LISTS
+SAMPLE = 16_384  # vectors that centres and reach are fitted on, about
+TRIALS = 128  # sampled vectors that are used as queries to measure the reach
+LIST_ROWS, MOST_LISTS = 1024, 1024  # rows of a list while there are fewer than MOST_LISTS
 REPLICAS, BORDER = 3, 1.1  # a vector is in up to REPLICAS lists, with centres up to BORDER times as far as the nearest
 LINKS, ENTRIES = 16, 16  # neighbours of a centre in the graph, and centres that a search starts from
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4096  # rows of a list that meet in one task
@@ -93,6 +93,9 @@ class ListIndex:
     length: float  # of the longest vector
     reach: float = 1.0
     sizes: np.ndarray | None = None  # vectors whose nearest centre is that of the list
+    sample_ids: np.ndarray | None = None
+    sample: np.ndarray | None = None
+    sample_lists: np.ndarray | None = None  # REPLICAS lists of every sampled vector, some named twice
 
     def lengthened(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """``vectors`` with the component that makes them ``length`` long; a query is scaled to that length, which changes no order."""
@@ -131,25 +134,46 @@ class ListIndex:
         return row, order[row, place]
 
 
-def fit_index(sample: np.ndarray, length: float, lists: int, k: int = K) -> ListIndex:
-    """An index with about ``lists`` lists, whose reach is measured on ``sample``."""
+    def least_products(self, ids: np.ndarray, queries: np.ndarray, row: np.ndarray, lst: np.ndarray, k: int) -> np.ndarray:
+        """What the ``k`` best answers in the lists read are sure to reach, because ``k`` sampled vectors there do."""
+        out = np.full(len(ids), -np.inf)
+        if len(self.sample) < k:
+            return out
+        read = np.zeros((len(ids), len(self.graph.centres)), bool)
+        read[row, lst] = True
+        for at in range(0, len(ids), 128):
+            some = slice(at, at + 128)
+            products = queries[some] @ self.sample.T
+            products[~read[some][:, self.sample_lists].any(2) | (ids[some, None] == self.sample_ids[None])] = -np.inf
+            out[some] = np.partition(products, -k, axis=1)[:, -k]
+        return out - 1e-9 * self.length * np.sqrt((queries**2).sum(1))  # rounding
+
+
+def fit_index(ids: np.ndarray, sample: np.ndarray, length: float, lists: int, k: int = K) -> ListIndex:
+    """An index with about ``lists`` lists, whose reach is measured on ``sample``; ``ids`` has no number twice."""
     points = ListIndex(None, length).lengthened(sample)
     index = ListIndex(CentreGraph(balanced_centres(points, max(0, round(math.log2(lists))))), length)
     asked = np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int)
     products = sample[asked] @ sample.T
     products[np.arange(len(asked)), asked] = -np.inf
-    nearest = np.argsort(-products, axis=1)[:, : max(1, min(k, len(sample) - 1))]
+    few = max(1, min(k, len(sample) - 1))
+    nearest = np.argpartition(products, -few, axis=1)[:, -few:]
     far = distances(index.lengthened(sample[asked], True), index.graph.centres)
-    row, lst, _ = index.lists_of(points[nearest.ravel()])
-    least = np.full(nearest.size, np.inf)
-    np.minimum.at(least, row, far[row // nearest.shape[1], lst])
-    ratios = least.reshape(nearest.shape) / np.maximum(far.min(1), 1e-12)[:, None]
+    parts = [(at, *index.lists_of(points[at : at + 512])) for at in range(0, len(points), 512)]
+    row, lst = np.concatenate([at + row for at, row, _, _ in parts]), np.concatenate([lst for _, _, lst, _ in parts])
+    copy = np.arange(len(row)) - np.searchsorted(row, row)
+    index.sample_ids, index.sample, index.sample_lists = ids, sample, np.repeat(lst[copy == 0][:, None], REPLICAS, axis=1)
+    index.sample_lists[row, copy] = lst
+    least = far[np.arange(len(asked))[:, None, None], index.sample_lists[nearest]].min(2)
+    ratios = least / np.maximum(far.min(1), 1e-12)[:, None]
     index.reach = float(np.quantile(ratios, TARGET, method="higher")) * (1 + 1e-9)
     return index
 
 
-def best_products(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
-    """query_id, vec_id and score of each query's ``k`` largest products, ties to the smaller vec_id."""
+def best_products(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int
+) -> pd.DataFrame:
+    """query_id, vec_id and score of each query's ``k`` largest products from ``least`` on, ties to the smaller vec_id."""
     found = []
     for at in range(0, len(queries), 128):
         some, own = queries[at : at + 128], query_ids[at : at + 128]
@@ -157,6 +181,7 @@ def best_products(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
         rough[own[:, None] == ids[None]] = -np.inf
         limit = np.partition(rough, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(some), -np.inf)
         slack = 1e-12 * np.abs(some).max(1) * np.abs(vectors).max() * vectors.shape[1]
+        limit = np.maximum(limit, least[at : at + 128])
         q, v = np.nonzero((rough >= (limit - slack)[:, None]) & (rough > -np.inf))
         # Added up in one order everywhere, equal vectors get equal scores.
         scores = np.zeros(len(q))
@@ -203,7 +228,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, list_rows: int =
 
     picked = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(-(-n // SAMPLE))) == 0).limit(2 * SAMPLE).toPandas()
     picked = picked if len(picked) else rows.limit(1).toPandas()
-    index = fit_index(matrix(picked.sort_values("vec_id")["v"]), math.sqrt(longest), min(MOST_LISTS, max(1, n // list_rows)), k)
+    picked = picked.sort_values("vec_id").drop_duplicates("vec_id")
+    index = fit_index(picked["vec_id"].to_numpy(), matrix(picked["v"]), math.sqrt(longest), min(MOST_LISTS, max(1, n // list_rows)), k)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,10 +247,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, list_rows: int =
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 some = batch.iloc[at : at + 1024]
-                row, lst = index.lists_for(index.lengthened(matrix(some["v"]), True), k)
-                yield pd.DataFrame({"list": lst, "vec_id": some["vec_id"].to_numpy()[row], "v": some["v"].to_numpy()[row]})
+                ids, queries = some["vec_id"].to_numpy(), matrix(some["v"])
+                row, lst = index.lists_for(index.lengthened(queries, True), k)
+                least = index.least_products(ids, queries, row, lst, k)
+                yield pd.DataFrame({"list": lst, "vec_id": ids[row], "v": some["v"].to_numpy()[row], "least": least[row]})
 
-    reads = cut_lineage(asked.mapInPandas(ask, "list int, vec_id long, v array<double>"))
+    reads = cut_lineage(asked.mapInPandas(ask, "list int, vec_id long, v array<double>, least double"))
     readers = reads.groupBy("list").agg(F.count("*").alias("readers")).toPandas()
     parts = sizes.merge(readers, on="list")
     parts = pd.DataFrame({"list": parts["list"], "rows": -(-parts["all"] // BLOCK_ROWS), "columns": -(-parts["readers"] // BLOCK_QUERIES)})
@@ -236,12 +264,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, list_rows: int =
         """Rows of a long list are dealt to blocks, and each meets all blocks of the other side."""
         placed = df.join(parts, "list").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
         met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return met.select("list", F.col("own").alias(own), F.col("other").alias(other), "vec_id", "v")
+        return met.select("list", F.col("own").alias(own), F.col("other").alias(other), *[c for c in df.columns if c != "list"])
 
     def search(held: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         if held.empty or some.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_products(held["vec_id"].to_numpy(), matrix(held["v"]), some["vec_id"].to_numpy(), matrix(some["v"]), k)
+        return best_products(
+            held["vec_id"].to_numpy(), matrix(held["v"]), some["vec_id"].to_numpy(), matrix(some["v"]), some["least"].to_numpy(), k)
 
     keys = ["list", "rows", "columns"]
     met = blocks(posted.drop("first"), "rows", "columns").groupBy(keys).cogroup(blocks(reads, "columns", "rows").groupBy(keys))
