@@ -9,6 +9,7 @@ from cadence.operators.cleaning import drop_listed_columns
 from cadence.sources.sinks import state_dir
 from cadence.sources.tables import read_drop_columns, read_play_events
 from cadence.streaming import state
+from cadence.workspace import checkpoint_root
 
 
 def incremental_counts_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -24,17 +25,19 @@ def incremental_counts_merge(spark: SparkSession, folder: str, target: str | Non
 
 
 def merge_arrivals(spark: SparkSession, events: DataFrame, target: str) -> DataFrame:
-    """Fold the events that arrived after the last merged one, and return the count table.
+    """Fold the events that the table at ``target`` doesn't hold yet, and return the count table.
 
-    A batch is named by the arrival time it reaches to, in epoch microseconds, so a rerun finds
-    where the last one ended.  Events must arrive in the order of ``event_post_ts``.
+    An event is known by its listener, song, time and id, not by when it was posted, so rows that are
+    delivered late are merged too.  A run that was stopped leaves out nothing: the next one merges
+    what its batches didn't finish.  Batches are numbered.
     """
+    checkpoint_root(spark)
     posted = F.unix_micros("event_post_ts")
-    half, last = events.agg(F.percentile_approx(posted, 0.5, 1000), F.max(posted)).first()
-    done = max((r["batch"] for r in state.commits(spark, target)), default=None)
-    for upto in (half, last):
-        if upto is not None and (done is None or upto > done):
-            new = events.where(posted <= upto)
-            state.fold_batch(spark, new if done is None else new.where(posted > done), target, upto)
-            done = upto
+    half = None if state.commits(spark, target) else events.agg(F.percentile_approx(posted, 0.5, 1000)).first()[0]
+    for part in (events, ) if half is None else (events.where(posted <= half), events):
+        known = state.committed(spark, target, "events", state.STORE_SCHEMA).drop("batch")
+        new = state.session_keys(part).join(known, known.columns, "left_anti").checkpoint()
+        if not new.isEmpty():
+            number = max((r["batch"] for r in state.commits(spark, target)), default=-1) + 1
+            state.fold_keys(spark, new, new.groupBy("listener_id").agg(F.count("*").alias("n_events")), target, number)
     return state.read_counts(spark, target)

@@ -65,6 +65,17 @@ def stream_daily_counts(spark: SparkSession, source: str, state: str, checkpoint
     return st.read_counts(spark, state)
 
 
+def stream_activity_totals(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep each listener's totals current as files arrive; return the table.
+
+    Every batch adds the differences that it makes, so late rows count however late they come.  Shares
+    follow from all listeners' totals when the table is read; :func:`cadence.streaming.state.read_totals`
+    gives it at any time, also while the stream runs.
+    """
+    stream_daily_counts(spark, source, state, checkpoint, files_per_batch)
+    return st.read_totals(spark, state)
+
+
 def stream_daily_features(
     spark: SparkSession, source: str, calendar: DataFrame, state: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators.features import calendar_dates
+from cadence.operators import profiles
 from cadence.plans import activity, incremental, pipelines
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA, read_day_calendar, read_play_events
 from cadence.streaming import jobs, state
@@ -69,7 +70,8 @@ def test_recount_reads_only_touched_dates(spark, scratch_dir):
     runs = [r["run"] for r in state.commits(spark, scratch_dir)]
     keys = state.read_runs(spark, f"{scratch_dir}/events", state.STORE_SCHEMA, runs).where(F.col("date").isin(dt.date(2025, 1, 3)))
     plan = keys._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "EqualTo(date,2025-01-03)" in plan.split("PushedFilters: [")[1].split("]")[0]
+    assert keys.count() == 1
 
 
 def test_stream_equals_batch_and_resumes(spark, data_root, halves, scratch_dir):
@@ -118,3 +120,28 @@ def test_all_starts_after_the_end_of_the_input(spark, data_root, scratch_dir):
     want = pipelines.session_starts(in_time.select("event_id", "listener_id", "song_name", "received_ts"))
     columns = ["listener_id", "song_name"]
     assert sorted(got.select(*columns, "event_ts").collect()) == sorted(want.select(*columns, "event_time").collect())
+
+
+def test_totals_after_a_stop_and_very_late_rows(spark, data_root, halves, scratch_dir):
+    events, early, late = halves
+    source, table = f"{scratch_dir}/arrivals", f"{scratch_dir}/table"
+    early.coalesce(1).write.parquet(source, mode="append")
+    jobs.stream_activity_totals(spark, source, table, f"{scratch_dir}/cp")
+    state.store_keys(spark, state.session_keys(late), table, state.new_run())  # a batch that was stopped before its commit
+    late.coalesce(1).write.parquet(source, mode="append")
+    # A made-up row, posted years after it happened, and a listener without sessions.
+    odd = [(1, "Song", "2020-01-01T00:00:00Z", dt.datetime(2026, 1, 1)), (2, None, None, dt.datetime(2026, 1, 1))]
+    last = _events(spark, odd).withColumn("listener_id", F.col("event_id"))
+    last.coalesce(1).write.parquet(source, mode="append")
+    got = jobs.stream_activity_totals(spark, source, table, f"{scratch_dir}/cp")
+    everything = events.union(last)
+    want = profiles.activity_totals(everything.select("listener_id"), pipelines.daily_counts(everything))
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_rows_posted_before_the_last_merged_one_count(spark, scratch_dir):
+    first = (1, "A", "2025-01-05T10:00:00Z", dt.datetime(2025, 1, 5))
+    behind = (2, "B", "2025-01-04T10:00:00Z", dt.datetime(2025, 1, 4))  # delivered later, posted earlier
+    incremental.merge_arrivals(spark, _events(spark, [first]), scratch_dir)
+    merged = incremental.merge_arrivals(spark, _events(spark, [first, behind]), scratch_dir)
+    assert _rows(merged) == [(7, dt.date(2025, 1, 4), 1), (7, dt.date(2025, 1, 5), 1)]
