@@ -9,6 +9,8 @@ session time zone; dates are taken in UTC from the instant's epoch value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def parse_timestamp_text(text: Column | str) -> Column:
     return F.when(s.rlike(ACCEPTED_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
+def parse_timestamp_patterns(text: Column | str, patterns: Sequence[str]) -> tuple[Column, Column]:
+    """UTC instant of ``text`` and the number of the form it is written in; both null where nothing fits.
+
+    Form 0 is that of :func:`parse_timestamp_text`; forms 1, 2, ... are ``patterns`` in Spark's notation,
+    without a zone and read as UTC.  The first that fits the whole text as a real date and time wins.
+    """
+    s = _col(text)
+    times = [parse_timestamp_text(s), *[F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(f"{p}XXX")) for p in patterns]]
+    fits = F.coalesce(*[F.when(t.isNotNull(), F.lit(i)) for i, t in enumerate(times)])
+    return F.coalesce(*times), fits
+
+
 def _has_zone(s: Column) -> Column:
     """For text of the accepted shape: ends in 'Z' or in a +hh:mm/-hh:mm offset."""
     return (F.substring(s, -1, 1) == "Z") | F.substring(s, -6, 1).isin("+", "-")

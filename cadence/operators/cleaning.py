@@ -6,10 +6,13 @@ to the driver; every row-level step stays a lazy column expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.timestamps import (
+    parse_timestamp_patterns,
     parse_timestamp_text,
     rejection_reason,
     timestamp_status,
@@ -72,6 +75,12 @@ def normalize_timestamps(events: DataFrame, text: str = "received_ts") -> DataFr
     return parsed.withColumn("status", timestamp_status(text, "event_time"))
 
 
+def read_timestamps(events: DataFrame, patterns: Sequence[str], text: str = "received_ts") -> DataFrame:
+    """Add ``event_time`` and ``pattern_no``: ``text`` read by the standard form, then by ``patterns`` in their order."""
+    time, number = parse_timestamp_patterns(text, patterns)
+    return events.withColumns({"event_time": time, "pattern_no": number})
+
+
 def drop_null_keys(events: DataFrame, keys: list[str]) -> DataFrame:
     """Discard rows that cannot be grouped because a key is null."""
     return events.dropna(subset=keys)

@@ -116,3 +116,32 @@ def anova_day_of_week(features: DataFrame, by: Sequence[str] = ("listener_id",))
 def anova_month(features: DataFrame, by: Sequence[str] = ("listener_id",)) -> DataFrame:
     """ANOVA over the month numbers observed, years merged."""
     return one_way_anova(features, "month", by)
+
+
+def pairwise_tests(
+    features: DataFrame, group: str, by: Sequence[str] = ("listener_id",), measure: str = "session_count"
+) -> DataFrame:
+    """Welch tests of ``measure`` between every two values of ``group`` per series, with Holm's correction.
+
+    Columns: *by, ``<group>_a`` < ``<group>_b``, mean_diff (a minus b), t_stat, t_df, p_value and p_adjusted.
+    Only the groups' counts, means and variances are paired, never their rows.  The test is null where a
+    group has fewer than two rows or neither varies, and such pairs don't count for the correction.
+    """
+    x = F.col(measure).cast("double")
+    moments = features.groupBy(*by, group).agg(F.count(x).alias("n"), F.avg(x).alias("m"), F.var_samp(x).alias("v"))
+    sides = [moments.select(*by, *[F.col(c).alias(f"{c}_{side}") for c in (group, "n", "m", "v")]) for side in "ab"]
+    pairs = sides[0].join(sides[1], list(by)).where(F.col(f"{group}_a") < F.col(f"{group}_b"))
+    ea, eb = F.col("v_a") / F.col("n_a"), F.col("v_b") / F.col("n_b")
+    defined = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (ea + eb > 0)
+    diff = F.col("m_a") - F.col("m_b")
+    df = (ea + eb) * (ea + eb) / (ea * ea / (F.col("n_a") - 1) + eb * eb / (F.col("n_b") - 1))
+    told = pairs.withColumns({"mean_diff": diff, "t_stat": F.when(defined, diff / F.sqrt(ea + eb)), "t_df": F.when(defined, df)})
+    told = told.withColumn("p_value", student_t_two_sided_p(F.col("t_stat"), F.col("t_df")))
+    series = Window.partitionBy(*by)
+    rising = series.orderBy(F.asc_nulls_last("p_value"), f"{group}_a", f"{group}_b")
+    left = F.count("p_value").over(series) - F.row_number().over(rising) + 1
+    told = told.withColumn("_raised", F.col("p_value") * left)
+    highest = F.max("_raised").over(rising.rowsBetween(Window.unboundedPreceding, 0))
+    adjusted = F.when(F.col("p_value").isNotNull(), F.least(highest, F.lit(1.0)))
+    return told.withColumn("p_adjusted", adjusted).select(
+        *by, f"{group}_a", f"{group}_b", "mean_diff", "t_stat", "t_df", "p_value", "p_adjusted")

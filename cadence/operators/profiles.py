@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.calendar import WEEK_DAYS
+from cadence.functions.calendar import WEEK_DAYS, weekend_flag
 from cadence.functions.timestamps import format_family, has_fraction, parse_timestamp_text, utc_date
+from cadence.operators.sessions import session_start_chunks
 
 MICROS_PER_SECOND = 1_000_000
+PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]  # six UTC hours each, from midnight on
 
 # Gap buckets around the five-minute rule, in order: label and test on the gap in seconds.
 GAP_BUCKETS = [
@@ -225,3 +227,37 @@ def monthly_chart(item_days: DataFrame, ranked: str = "artist_name", song: str =
     return places.withColumn("previous_rank", F.when(month_before, F.lag("chart_rank").over(history))).select(
         "month", ranked, "chart_rank", "n_sessions", "n_songs", "n_listeners", "previous_rank"
     )
+
+
+def followers(pairs: DataFrame, item: str = "song_name", k: int = 10) -> DataFrame:
+    """Each item's ``k`` most frequent next items other than itself; ties by name in binary order.
+
+    ``pairs`` has ``item`` and ``next_item``, null where nothing follows.
+    """
+    counts = pairs.where(F.col(item) != F.col("next_item")).groupBy(item, "next_item").agg(F.count("*").alias("n_times"))
+    rank = F.row_number().over(Window.partitionBy(item).orderBy(F.desc("n_times"), "next_item"))
+    return counts.withColumn("next_rank", rank).where(F.col("next_rank") <= k).select(
+        item, "next_rank", F.col("next_item").alias(f"next_{item.removesuffix('_name')}"), "n_times")
+
+
+def daily_profile(events: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per listener and UTC date with a session: sessions, songs, minutes played, shares of the parts of day, weekend flag.
+
+    Each event's time played counts once, as its last delivered version says; null and negative ones add
+    nothing.  Versions are compared within one aggregate of four narrow columns.  Dates that ``calendar`` lacks are left out.
+    """
+    day = ["listener_id", "date"]
+    chunks = session_start_chunks(events).where(F.col("session_count") > 0)
+    n = F.sum("session_count")
+    shares = [
+        (F.coalesce(F.sum(F.when(F.floor(F.col("chunk") / 6) == i, F.col("session_count"))), F.lit(0)) / n).alias(f"{part}_share")
+        for i, part in enumerate(PARTS_OF_DAY)]
+    days = chunks.groupBy(*day).agg(n.alias("session_count"), F.count_distinct("song_name").alias("n_songs"), *shares)
+    kept = F.col("song_name").isNotNull() & F.col("event_time").isNotNull()
+    version = F.struct("listener_id", "date", kept.alias("kept"), "play_duration_ms")
+    last = events.groupBy("event_id").agg(F.max_by(version, "event_post_ts").alias("e")).select("e.*").where("kept")
+    played = last.groupBy(*day).agg((F.sum(F.greatest("play_duration_ms", F.lit(0))) / 60000).alias("minutes_played"))
+    known = days.join(calendar, "date").join(played, day, "left")
+    return known.select(
+        *day, "session_count", "n_songs", F.coalesce("minutes_played", F.lit(0.0)).alias("minutes_played"),
+        *[f"{part}_share" for part in PARTS_OF_DAY], weekend_flag("day_of_week").alias("is_weekend"))

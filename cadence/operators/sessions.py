@@ -216,3 +216,25 @@ def session_lengths(
         F.min("_t").alias("start_us"),
         (F.max("_t") - F.min("_t")).alias("duration_us"),
     )
+
+
+def next_items(
+    starts: DataFrame,
+    by: Sequence[str] = ("listener_id",),
+    item: str = "song_name",
+    ts: str = "event_time",
+    tiebreak: Sequence[str] = ("event_id",),
+    chunk_minutes: int = 60,
+) -> DataFrame:
+    """Add ``next_item``: what the session start after this one of the same (by, date) plays, all items together.
+
+    Starts are ordered by ``ts``, ``tiebreak`` and ``item``.  The windows cover one chunk of a day; the last
+    start of a chunk looks up the first one of the next chunk that has any in a table with a row per chunk.
+    """
+    day, order = [*by, "date"], [ts, *tiebreak, item]
+    rows = starts.withColumn("_chunk", _chunk_of(F.unix_micros(F.col(ts)), chunk_minutes))
+    firsts = rows.groupBy(*day, "_chunk").agg(F.min_by(F.col(item), F.struct(*order)).alias("_first"))
+    after = F.lead("_first").over(Window.partitionBy(*day).orderBy("_chunk"))
+    inside = F.lead(item).over(Window.partitionBy(*day, "_chunk").orderBy(*order))
+    joined = rows.withColumn("_inside", inside).join(firsts.select(*day, "_chunk", after.alias("_after")), [*day, "_chunk"])
+    return joined.select(*starts.columns, F.coalesce("_inside", "_after").alias("next_item"))

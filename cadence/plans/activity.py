@@ -3,7 +3,8 @@
 Each function takes a Spark session and the folder holding the tables
 (``play_events``, ``day_calendar``, ``drop_columns`` as Parquet) and returns a
 lazy DataFrame.  Jobs that must leave a table behind write it below the
-session's checkpoint root and return what they wrote.
+session's checkpoint root, or in the folder ``output``, where it replaces that of
+an earlier run, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import cleaning, features
 from cadence.plans import pipelines
-from cadence.sources.sinks import output_dir, write_and_reload, write_parquet
+from cadence.sources.sinks import job_output, write_and_reload, write_parquet
 from cadence.sources.tables import read_day_calendar, read_drop_columns, read_play_events
 
 LISTENER = ("listener_id",)
@@ -127,12 +128,16 @@ def feature_rows(spark: SparkSession, folder: str, by=LISTENER) -> DataFrame:
     return pipelines.feature_table(read_play_events(spark, folder), read_day_calendar(spark, folder), by)
 
 
-def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All features, then rows with any null removed."""
-    complete = pipelines.feature_table(
+def all_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily feature table with its incomplete rows: each listener's first dates, and those that the calendar lacks."""
+    return pipelines.feature_table(
         read_play_events(spark, folder), read_day_calendar(spark, folder), LISTENER, complete_only=False
     )
-    return features.drop_incomplete_rows(complete)
+
+
+def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All features, then rows with any null removed."""
+    return features.drop_incomplete_rows(all_feature_rows(spark, folder))
 
 
 def daily_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -140,10 +145,10 @@ def daily_features(spark: SparkSession, folder: str, output: str | None = None)
     events = read_play_events(spark, folder)
     drop_list = read_drop_columns(spark, folder)
     cleaning.drop_listed_columns(events, drop_list)  # fails on an unknown listed name
-    out = output_dir(spark, "daily_features", output)
-    write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
     table = pipelines.feature_table(events, read_day_calendar(spark, folder), LISTENER)
-    return write_and_reload(spark, table, f"{out}/features")
+    with job_output(spark, "daily_features", output) as out:
+        write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
+        return write_and_reload(spark, table, f"{out}/features")
 
 
 def daily_features_single_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,23 +169,25 @@ def trend_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_timestamp_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the rows with rejected timestamp text to a side table and list them."""
-    rows = write_and_reload(spark, pipelines.quarantine(read_play_events(spark, folder)), output_dir(spark, "quarantine", output))
+    with job_output(spark, "quarantine", output) as out:
+        rows = write_and_reload(spark, pipelines.quarantine(read_play_events(spark, folder)), out)
     return rows.select("event_id", "listener_id", "received_ts", "reason")
 
 
 def compact_event_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the log with one row per event, the version that arrived last."""
     latest = cleaning.latest_versions(read_play_events(spark, folder))
-    return write_and_reload(spark, latest, output_dir(spark, "compact_event_log", output))
+    with job_output(spark, "compact_event_log", output) as out:
+        return write_and_reload(spark, latest, out)
 
 
 def clean_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cleaning job: quarantine bad times, write and return the session-start table."""
     events = read_play_events(spark, folder)
     starts = pipelines.clean_activity(events, read_drop_columns(spark, folder))
-    out = output_dir(spark, "clean_activity", output)
-    write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
-    return write_and_reload(spark, starts, f"{out}/sessions")
+    with job_output(spark, "clean_activity", output) as out:
+        write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
+        return write_and_reload(spark, starts, f"{out}/sessions")
 
 
 def daily_session_counts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -188,6 +195,6 @@ def daily_session_counts_job(spark: SparkSession, folder: str, output: str | Non
     events = read_play_events(spark, folder)
     kept = cleaning.drop_listed_columns(events, read_drop_columns(spark, folder))
     counts = pipelines.daily_counts(kept, LISTENER)
-    out = output_dir(spark, "daily_session_counts", output)
-    write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
-    return write_and_reload(spark, counts, f"{out}/counts")
+    with job_output(spark, "daily_session_counts", output) as out:
+        write_parquet(pipelines.quarantine(events), f"{out}/quarantine")
+        return write_and_reload(spark, counts, f"{out}/counts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import hypothesis
 from cadence.plans.activity import LISTENER, POOLED, feature_rows
-from cadence.sources.sinks import output_dir, write_and_reload
+from cadence.sources.sinks import job_output, write_and_reload
 from cadence.workspace import checkpoint_root
 
 
@@ -63,7 +63,8 @@ def group_tests_report(spark: SparkSession, folder: str, output: str | None = No
     )
     report = t.join(dow, "listener_id", "left").join(month, "listener_id", "left")
     cols = ["listener_id", "t_stat", "t_df", "t_p", "f_dow", "p_dow", "f_month", "p_month"]
-    return write_and_reload(spark, report.select(*cols), output_dir(spark, "group_tests_report", output))
+    with job_output(spark, "group_tests_report", output) as out:
+        return write_and_reload(spark, report.select(*cols), out)
 
 
 def significant_listener_share(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
@@ -75,3 +76,8 @@ def significant_listener_share(spark: SparkSession, folder: str, alpha: float =
         F.count(F.when(F.col("p_value") < alpha, F.lit(1))).alias("n_significant"),
     )
     return out.withColumn("share", F.try_divide(F.col("n_significant"), F.col("n_tested")))
+
+
+def month_pairwise_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months differ: Welch tests between all pairs of months per listener, corrected for their number."""
+    return hypothesis.pairwise_tests(feature_rows(spark, folder), "month", LISTENER)

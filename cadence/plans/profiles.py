@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import cleaning, profiles, sessions
+from cadence.operators.features import calendar_dates
 from cadence.plans import pipelines
 from cadence.plans.activity import LISTENER
-from cadence.sources.tables import read_play_events
+from cadence.sources.tables import read_day_calendar, read_play_events
 from cadence.workspace import checkpoint_root
 
 
@@ -83,3 +84,16 @@ def monthly_artist_chart(spark: SparkSession, folder: str) -> DataFrame:
     songs = ["song_name", "artist_name"]
     events = cleaning.with_event_time(read_play_events(spark, folder).select("listener_id", *songs, "received_ts"))
     return profiles.monthly_chart(sessions.session_start_counts(events, ("listener_id",), songs))
+
+
+def songs_played_next(spark: SparkSession, folder: str) -> DataFrame:
+    """For each song the ten others that listeners most often start right after it."""
+    events = read_play_events(spark, folder).select("event_id", "listener_id", "song_name", "received_ts")
+    return profiles.followers(sessions.next_items(pipelines.session_starts(events, LISTENER), LISTENER))
+
+
+def daily_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener and date sessions, songs, minutes played and the part of the day, for days that the calendar has."""
+    events = read_play_events(spark, folder).select(
+        "event_id", "listener_id", "song_name", "received_ts", "event_post_ts", "play_duration_ms")
+    return profiles.daily_profile(cleaning.with_event_time(events), calendar_dates(read_day_calendar(spark, folder)))
