@@ -110,13 +110,14 @@ def train_ratios(samples: DataFrame) -> list[float]:
 def randomness(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per character pair of ``value``; above 0 it looks random."""
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
 
-    def place(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, i, 1)) - 1
+    def mean(c: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.size(c) - 2)
+        return F.aggregate(steps, F.lit(0.0), lambda a, i: a + F.get(table, F.get(c, i) * len(ALPHABET) + F.get(c, i + 1))) / (F.size(c) - 1)
 
-    steps = F.sequence(F.lit(1), F.length(value) - 1)
-    total = F.aggregate(steps, F.lit(0.0), lambda a, i: a + F.get(table, (place(i) * len(ALPHABET) + place(i + 1)).cast("int")))
-    return total / (F.length(value) - 1)
+    # The step over an array of one makes the codes a variable, read off once however long the value is.
+    return F.get(F.transform(F.array(codes), mean), F.lit(0))
 
 
 def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
