@@ -2,8 +2,8 @@
 
 Each function is DataFrame in, DataFrame out, and builds one lazy plan: the
 Parquet scan reads only the columns the result needs, timestamp parsing and
-filters fuse into one code-generated stage, sessionizing shuffles once on
-(series, song, date), and the daily count shuffles only pre-aggregated rows.
+filters fuse into one code-generated stage, sessionizing shuffles on (series, song,
+date, hour), so a hot song-day is spread, and the daily count shuffles only pre-aggregated rows.
 """
 
 from __future__ import annotations

@@ -17,6 +17,13 @@ TOP_SONGS_PER_LISTENER_SQL = _WITH_FLAGS + """
 r AS (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY n_sessions DESC, song_name) AS song_rank FROM c)
 SELECT listener_id, song_rank::INTEGER AS song_rank, song_name, n_sessions FROM r WHERE song_rank <= 10"""
 
+SONGS_PLAYED_NEXT_SQL = _WITH_FLAGS + """
+, pairs AS (SELECT song_name, lead(song_name) OVER (PARTITION BY listener_id, date ORDER BY event_time, event_id, song_name) AS next_song
+            FROM flags WHERE new_session),
+c AS (SELECT song_name, next_song, count(*) AS n_times FROM pairs WHERE song_name <> next_song GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY song_name ORDER BY n_times DESC, next_song) AS next_rank FROM c)
+SELECT song_name, next_rank::INTEGER AS next_rank, next_song, n_times FROM r WHERE next_rank <= 10"""
+
 LATE_ARRIVAL_PROFILE_SQL = "WITH " + PARSED_EVENTS_SQL + """
 , d AS (SELECT date, epoch_us(event_post_ts) - epoch_us(event_time) AS delay FROM dated
         WHERE event_time IS NOT NULL AND event_post_ts IS NOT NULL)
