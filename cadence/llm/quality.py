@@ -16,24 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import SPACE_CLASS, cut_lineage, once_per_row, read_documents, split_words, text_or_empty
+from cadence.workspace import job_dir
 
 SYMBOLS = "#*$%&|<>"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # Each rule: (name, statistic in SQL, votes good up to, votes bad from).  Between the two it abstains.
 RULES = (
     ("symbols_per_word", "n_symbols / n_words", 0.05, 0.2),
-    ("repeated_word_share", "n_repeat_words / n_words", 0.2, 0.4),
-    ("repeated_line_share", "n_dup_lines / greatest(n_lines, 1)", 0.1, 0.5),
-    ("word_length_off", "abs(word_chars / n_words - 5.5)", 3.0, 5.0),
+    ("share_of_marks", "n_marks / (word_chars + n_words)", 0.06, 0.09),
+    ("repeated_word_share", "n_repeat_words / n_words", 0.05, 0.2),
+    ("repeated_line_share", "n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
+    ("word_length_off", "abs(word_chars / n_words - 5.5)", 1.5, 2.0),
 )
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``doc``, beside the statistics of its whole text (null counts as empty).
 
-    n_words, word_chars (characters in words), n_symbols, n_lines (lines with a word), n_dup_lines
-    (such lines equal to an earlier one) and n_repeat_words (words in a three-word window that occurs
+    n_words, word_chars (characters in words), n_symbols, n_marks (characters other than letters,
+    accents and white space), n_lines (lines with a word), n_dup_lines (such lines equal to an earlier one) and n_repeat_words (words in a three-word window that occurs
     twice or more in the text, its first place included).
     Everything is computed within the row, so no text is shuffled.
     """
@@ -43,6 +45,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\s]+", "")).cast("long").alias("n_marks"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]")).alias("lines"),
         F.expr(
             "if(size(words) < 3, cast(array() as array<bigint>),"
@@ -50,7 +53,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         ).alias("windows"),
     )
     told = counted.select(
-        "doc", "n_words", "word_chars", "n_symbols", "windows",
+        "doc", "n_words", "word_chars", "n_symbols", "n_marks", "windows",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         (F.size(F.array_distinct("windows")) < F.size("windows")).alias("repeats"),
@@ -104,17 +107,18 @@ class VoteModel:
 
 
 # Where fitting starts, and what a corpus without votes keeps: most text is good, rules are rarely wrong on it.
-PRIOR_MODEL = VoteModel(0.9, (0.002,) * len(RULES), (0.3,) * len(RULES))
+PRIOR_MODEL = VoteModel(0.9, (0.02,) * len(RULES), (0.3,) * len(RULES))
 PRIOR_WEIGHT = 20  # documents that the starting values count for
-MOST_WRONG = 0.005  # largest share of good texts that a rule may be taken to vote bad on
+LEAST_WRONG = 0.02  # every rule is taken to vote bad on at least this share of good texts, so none has a veto
 
 
 def fit_votes(voted: DataFrame, steps: int = 50) -> VoteModel:
     """Estimate the rules' accuracies from the votes of all rows by expectation-maximization.
 
     The rows are counted per vote pattern on the cluster; the steps read only that bounded table.
-    A rule is taken to vote bad on few good texts (MOST_WRONG) and on no fewer bad ones, and good
-    texts to be at least half of all, so a text on which no rule votes bad is always kept.
+    No rule is taken for faultless on good texts (LEAST_WRONG), so the other rules' good votes can
+    outweigh its bad one.  None votes bad more often on good texts than on bad ones, and good texts
+    are at least half of all, so a text on which no rule votes bad is always kept.
     """
     patterns = [(r["votes"], r["count"]) for r in voted.groupBy("votes").count().collect()]
     model, prior = PRIOR_MODEL, PRIOR_MODEL
@@ -126,7 +130,8 @@ def fit_votes(voted: DataFrame, steps: int = 50) -> VoteModel:
             seen = [(v[j], g, n - g) for (v, n), g in zip(patterns, good, strict=True) if v[j] is not None]
             bad_good = sum(g for vote, g, _ in seen if not vote) + PRIOR_WEIGHT * prior.bad_on_good[j]
             bad_bad = sum(b for vote, _, b in seen if not vote) + PRIOR_WEIGHT * prior.bad_on_bad[j]
-            on_good.append(min(MOST_WRONG, bad_good / (sum(g for _, g, _ in seen) + PRIOR_WEIGHT)))
+            wrong = bad_good / (sum(g for _, g, _ in seen) + PRIOR_WEIGHT)
+            on_good.append(min(0.5, max(LEAST_WRONG, wrong)))
             on_bad.append(max(on_good[-1], bad_bad / (sum(b for _, _, b in seen) + PRIOR_WEIGHT)))
         share = (n_good + PRIOR_WEIGHT * prior.good_share) / (n_all + PRIOR_WEIGHT)
         model = VoteModel(max(0.5, share), tuple(on_good), tuple(on_bad))
@@ -152,8 +157,13 @@ def judge(voted: DataFrame, model: VoteModel) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are kept, with their own columns; rows are read twice, never shuffled."""
-    voted = with_votes(with_statistics(docs))
+    """The rows of ``docs`` that are kept, with their own columns.
+
+    The rows are written once with their votes; the model is fitted on the votes alone.
+    """
+    path = job_dir(docs.sparkSession, "quality")
+    with_votes(with_statistics(docs)).write.parquet(path)
+    voted = docs.sparkSession.read.parquet(path)
     return judge(voted, fit_votes(voted)).where("kept").select("doc.*")
 
 

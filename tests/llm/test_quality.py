@@ -55,6 +55,18 @@ def test_noise_goes_and_prose_stays(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_good_votes_outweigh_a_bad_one(spark):
+    """Long words alone don't condemn a text; noise that several rules see does."""
+    long_words = " ".join(w + "isationen" for w in prose(500).split())
+    noise = " ".join(w + "##%%" for w in prose(501).split())
+    docs = [(i, prose(i)) for i in range(200)] + [(900, long_words), (901, noise)] + [
+        (1000 + i, " ".join(w + "***" for w in prose(i).split())) for i in range(20)]
+    voted = quality.with_votes(quality.with_statistics(spark.createDataFrame(docs, "doc_id long, text string")))
+    rows = {r.doc.doc_id: r for r in quality.judge(voted, quality.fit_votes(voted)).collect()}
+    assert rows[900].votes.count(False) == 1 and rows[900].kept
+    assert rows[901].votes.count(False) >= 2 and not rows[901].kept and not rows[901].base_failed
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept string")
     out = quality.keep_good_documents(docs)
@@ -66,4 +78,4 @@ def test_verdict_against_labels(spark, data_root):
     judged = quality.document_quality(spark, f"{data_root}/sf0.01").where("not base_failed").join(labels, "doc_id").collect()
     good = [r for r in judged if r.quality == 1]
     assert sum(r.kept for r in good) >= 0.99 * len(good)
-    assert sum(r.kept == (r.quality == 1) for r in judged) >= 0.9 * len(judged)
+    assert sum(r.kept == (r.quality == 1) for r in judged) >= 0.99 * len(judged)
