@@ -1,16 +1,18 @@
-"""License notices in texts: fixed phrases, and lines or runs of words that hold most words of a known notice.
-
-The second is an exact set-similarity join between the lines of all texts and the templates.  A
-line matches when it contains at least CONTAINMENT of a template's distinct words.  So does a run
-of words over line breaks, if it is hardly longer than the template; this finds wrapped notices.  Words are put
-in one order for the whole corpus, rare ones first.  A match must then share a word among the
-first few of both sides, so only lines with such a word meet a template; their lengths and the
-places of the shared word rule out most of these before the sets are compared.
+"""License notices in texts: fixed phrases, and runs of words that hold most words of a known notice.
+
+The second is an exact set-similarity join between the runs of words of all texts and the
+templates.  A run matches when it is hardly longer than a template, contains at least CONTAINMENT
+of its distinct words, and all of its telling ones; line breaks don't matter, so wrapped notices are
+found.  Words are put in one order for the whole corpus, rare ones first.  A match must then share a
+word among the first few of both sides, so only runs with such a word meet a template; their lengths
+and the places of the shared word rule out most of these before the sets are compared.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,35 @@ from cadence.llm.common import cut_lineage, once_per_row, read_documents, text_o
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+
+class Notice(NamedTuple):
+    """A known notice.  Without all words of ``telling`` a text isn't taken for it.
+
+    Where another notice has the same telling words and more, the fuller one wins.
+    """
+
+    label: str
+    text: str
+    telling: str = ""
+
+
 # Opening sentences of common license notices.
 TEMPLATES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice("apache", "Licensed under the Apache License, Version 2.0", "apache license"),
+    Notice("mit", "Released under the MIT License", "mit license"),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission granted software"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution binary"),
+    Notice("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general public license"),
+    Notice("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public license"),
+    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "commons attribution"),
+    Notice("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "commons attribution sharealike"),
+    Notice("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "commons attribution noncommercial"),
+    Notice("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "commons attribution noderivatives"),
+    Notice("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+           "commons attribution noncommercial sharealike"),
+    Notice("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+           "commons attribution noncommercial noderivatives"),
+    Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
 )
 CONTAINMENT = 0.8
 
@@ -62,91 +83,109 @@ def _followed(starts: Column, words: Column, k: int, part: str) -> Column:
     return F.filter(starts, lambda i: F.get(words, i + k) == part)
 
 
-def template_sets(templates: tuple[tuple[str, str], ...], containment: float) -> list[tuple[str, set[str], int]]:
-    """Label, distinct words and least number of shared words of each template."""
-    sets = [(label, set("".join(c if c.isalnum() else " " for c in text.lower()).split())) for label, text in templates]
-    return [(label, words, math.ceil(containment * len(words) - 1e-9)) for label, words in sets]
+class Sought(NamedTuple):
+    """What the join needs of a notice: its words, how many a match shares, and within how many words."""
+
+    label: str
+    words: set[str]
+    least: int
+    span: int
+    telling: set[str]
+    barred: set[str]  # telling words of fuller notices
 
 
-def span(text: str, containment: float) -> int:
-    """Most words of a run that may match the template ``text``; they leave room for a few others in between."""
-    return math.ceil(len("".join(c if c.isalnum() else " " for c in text).split()) / containment - 1e-9)
+def sought(templates: Sequence[tuple[str, ...]], containment: float) -> list[Sought]:
+    """The templates, each (label, text) or (label, text, telling words), prepared for the join."""
+    notices, found = [Notice(*t) for t in templates], []
+    telling = [set(n.telling.lower().split()) for n in notices]
+    for notice, own in zip(notices, telling, strict=True):
+        words = "".join(c if c.isalnum() else " " for c in notice.text.lower()).split()
+        if not own <= set(words):
+            raise ValueError(f"telling words {sorted(own - set(words))} are not in the notice {notice.text!r}")
+        barred = set().union(*(other - own for other in telling if own and own < other))
+        least = math.ceil(containment * len(set(words)) - 1e-9)
+        found.append(Sought(notice.label, set(words), least, math.ceil(len(words) / containment - 1e-9), own, barred))
+    return found
 
 
-def runs(text: Column, templates: tuple[tuple[str, str], ...], containment: float) -> Column:
+def runs(text: Column, sets: list[Sought]) -> Column:
     """Overlapping runs of a text's words, as array of (words, run), such that every span of a template lies in one.
 
-    Texts of one line have none.  A match lacks too few words to miss all of a template's longest
-    ones, so runs without any of these are left out.
+    ``words`` are the distinct words that any template has.  Runs without a telling word are left
+    out.  For a template that names none, these are its longest ones: a match lacks too few words to
+    miss them all.
     """
-    sets = template_sets(templates, containment)
-    known = F.lit(sorted(set().union(*(words for _, words, _ in sets))))
-    telling = F.lit(sorted({w for _, words, least in sets for w in sorted(words, key=lambda w: (-len(w), w))[: len(words) - least + 1]}))
-    step = max(span(t, containment) for _, t in templates)
+    known = F.lit(sorted(set().union(*(t.words for t in sets))))
+    long_first = {w: (-len(w), w) for t in sets for w in t.words}
+    signs = F.lit(sorted(set().union(*(
+        sorted(t.telling or t.words, key=long_first.get)[: 1 if t.telling else len(t.words) - t.least + 1] for t in sets))))
+    step = max(t.span for t in sets)
 
     def cut(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step))
-        return F.filter(F.transform(starts, lambda i: F.slice(words, i + 1, 2 * step)), lambda run: F.arrays_overlap(run, telling))
+        return F.filter(F.transform(starts, lambda i: F.slice(words, i + 1, 2 * step)), lambda run: F.arrays_overlap(run, signs))
 
     found = F.flatten(F.transform(F.array(words_of(F.lower(text))), cut))
-    found = F.transform(found, lambda run: F.struct(F.array_intersect(run, known).alias("words"), run.alias("run")))
-    return F.when(text.contains("\n"), found).otherwise(F.array().cast("array<struct<words:array<string>,run:array<string>>>"))
+    return F.transform(found, lambda run: F.struct(F.array_intersect(run, known).alias("words"), run.alias("run")))
 
 
-def match_templates(lines: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """doc_id, label and share for every template and line of ``lines`` (doc_id, words) that match.
+def match_templates(blocks: DataFrame, templates: Sequence[tuple[str, ...]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+    """doc_id, label and share for every template and row of ``blocks`` (doc_id, words) that match.
 
-    ``words`` are a line's distinct words that any template has.  The order of words comes from
-    their frequency in all these lines; it decides how few pairs are compared, never the result.
+    ``words`` are a block's distinct words that any template has.  The order of words comes from
+    their frequency in all these blocks; it decides how few pairs are compared, never the result.
     Where a column ``run`` holds words in their order, those that match must lie within the
     template's span.
     """
-    spark, sets = lines.sparkSession, template_sets(templates, containment)
-    often = {r["w"]: r["count"] for r in lines.select(F.explode("words").alias("w")).groupBy("w").count().collect()}
-    order = sorted(set().union(*(words for _, words, _ in sets)), key=lambda w: (often.get(w, 0), w))
+    spark, sets = blocks.sparkSession, sought(templates, containment)
+    often = {r["w"]: r["count"] for r in blocks.select(F.explode("words").alias("w")).groupBy("w").count().collect()}
+    order = sorted(set().union(*(t.words for t in sets)), key=lambda w: (often.get(w, 0), w))
     starts = []
-    for no, ((label, words, least), (_, text)) in enumerate(zip(sets, templates, strict=True)):
-        ranked = [w for w in order if w in words]
-        starts += [(no, label, ranked, least, span(text, containment), w, at) for at, w in enumerate(ranked[: len(ranked) - least + 1])]
-    index = spark.createDataFrame(starts, "no int, label string, template array<string>, least int, span int, word string, t_at int")
-    fewest = min(least for _, _, least in sets)
-    run = F.col("run") if "run" in lines.columns else F.lit(None).cast("array<string>")
-    ranked = lines.select("doc_id", run.alias("run"), F.array_intersect(F.lit(order), "words").alias("line")).where(F.size("line") >= fewest)
+    for t in sets:
+        ranked = [w for w in order if w in t.words]
+        rest = (ranked, t.least, t.span, sorted(t.telling), sorted(t.barred))
+        starts += [(t.label, *rest, w, at) for at, w in enumerate(ranked[: len(ranked) - t.least + 1])]
+    index = spark.createDataFrame(
+        starts, "label string, template array<string>, least int, span int, telling array<string>, barred array<string>, word string, t_at int")
+    fewest = min(t.least for t in sets)
+    run = F.col("run") if "run" in blocks.columns else F.lit(None).cast("array<string>")
+    ranked = blocks.select("doc_id", run.alias("run"), F.array_intersect(F.lit(order), "words").alias("line")).where(F.size("line") >= fewest)
     front = ranked.select("doc_id", "run", "line", F.posexplode(F.slice("line", F.lit(1), F.size("line") - fewest + 1)).alias("l_at", "word"))
     left = F.least(F.size("template") - F.col("t_at"), F.size("line") - F.col("l_at"))
-    shared = F.size(F.array_intersect("line", "template"))
     met = front.join(F.broadcast(index), "word").where((F.size("line") >= F.col("least")) & (left >= F.col("least")))
+    met = met.where(F.size(F.array_intersect("line", "template")) >= F.col("least"))
+    # The words are compared again within every span of the template's length.
+    met = met.withColumn("span", F.when(F.col("run").isNull(), F.size("line")).otherwise(F.col("span")))
+    body = F.coalesce("run", "line")
+    spans = F.transform(F.sequence(F.lit(1), F.greatest(F.size(body) - F.col("span") + 1, F.lit(1))), lambda i: F.slice(body, i, F.col("span")))
+    told = F.filter(spans, lambda x: (F.size(F.array_except("telling", x)) == 0) & ~F.arrays_overlap(x, F.col("barred")))
+    shared = F.array_max(F.transform(told, lambda x: F.size(F.array_intersect(x, "template"))))
     met = met.withColumn("shared", shared).where(F.col("shared") >= F.col("least"))
-    places = F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("span") + 1, F.lit(1)))
-    close = F.array_max(F.transform(places, lambda i: F.size(F.array_intersect(F.slice("run", i, F.col("span")), "template"))))
-    met = met.withColumn("shared", F.when(F.col("run").isNull(), F.col("shared")).otherwise(close)).where(F.col("shared") >= F.col("least"))
     return met.select("doc_id", "label", (F.col("shared") / F.size("template")).alias("share"))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, ...]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Per text: n_words, n_base, first_word, last_word, base_labels, labels and score.
 
     ``n_base`` counts all places of the phrases, ``first_word`` and ``last_word`` are the smallest
     and largest word number (from 0) where one starts, null if there is none.  ``labels`` adds those
-    of matching templates.  ``score`` is the largest share of a notice that was found, 1 for a
-    phrase.  A null text counts as empty; rows that repeat a doc_id share their template labels.
+    of matching ``templates``.  ``score`` is the largest share of a notice that was found, 1 for a
+    phrase.  A null text counts as empty; rows that repeat a doc_id, or have none, are judged each on
+    their own.
     """
-    sets = template_sets(TEMPLATES, CONTAINMENT)
-    known = F.lit(sorted(set().union(*(words for _, words, _ in sets))))
-    fewest = min(least for _, _, least in sets)
+    sets = sought(templates, containment)
+    fewest = min(t.least for t in sets)
     read = docs.select("doc_id", text_or_empty().alias("text"))
-    lines = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.struct(
-        F.array_intersect(F.split(x, GAP), known).alias("words"), F.lit(None).cast("array<string>").alias("run")))
     told = read.select(
         "doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), phrase_places(F.col("text")).alias("places"),
-        F.filter(F.concat(lines, runs(F.col("text"), TEMPLATES, CONTAINMENT)), lambda x: F.size(x["words"]) >= fewest).alias("lines"))
+        F.filter(runs(F.col("text"), sets), lambda x: F.size(x["words"]) >= fewest).alias("runs"))
     # The texts are read once; what is left of them is short.
-    told = cut_lineage(told.select("doc_id", once_per_row("n_words", "places", "lines")))
-    found = match_templates(told.select("doc_id", F.inline("lines")))
-    found = found.groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    told = cut_lineage(told.select("doc_id", F.monotonically_increasing_id().alias("row"), once_per_row("n_words", "places", "runs")))
+    found = match_templates(told.select(F.col("row").alias("doc_id"), F.inline("runs")), templates, containment)
+    found = found.groupBy(F.col("doc_id").alias("row")).agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     base = F.array_distinct("places.label")
     every = F.array_union(base, F.coalesce("more", F.array().cast("array<string>")))
-    return told.join(found, "doc_id", "left").select(
+    return told.join(found, "row", "left").select(
         "doc_id", "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").cast("long").alias("first_word"),

@@ -50,6 +50,28 @@ def test_wrapped_notices(spark):
     apart = "\n".join(w + " and some other words" for w in li.TEMPLATES[3][1].split())
     docs = spark.createDataFrame([*enumerate(texts.values()), (-1, apart)], "doc_id long, text string")
     rows = {r.doc_id: r.labels.split(",") for r in li.scan_licenses(docs).collect()}
-    labels = [k.split()[0] for k in list(texts)[:10]] + [label for label, _ in li.TEMPLATES]
+    labels = [k.split()[0] for k in list(texts)[:10]] + [label for label, *_ in li.TEMPLATES]
     assert [label for i, label in enumerate(labels) if label not in rows[i]] == []
     assert rows[-1] == [""]
+
+
+def test_sentences_about_licenses_are_not_notices(spark):
+    nc_nd = "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"
+    cases = {
+        "The album was released under license in Japan by the label": "",
+        "Released under the Apache License": "",
+        "Released under license. " + "The band stayed in the studio. " * 30 + "MIT": "",
+        "Released under\nthe MIT License": "mit",
+        f"This work is licensed under a {nc_nd}.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    }
+    rows = li.scan_licenses(spark.createDataFrame([(None, t) for t in cases], "doc_id long, text string")).collect()
+    assert sorted(r.labels for r in rows) == sorted(cases.values())
+
+
+def test_own_templates(spark):
+    own = [("house", "For internal use by the reading club only", "club"), ("plain", "Copy this as you like")]
+    docs = spark.createDataFrame([
+        (1, "for internal use by\nthe reading club only"), (2, "for internal use by the reading group only"),
+        (3, "copy this as you like"), (4, "Released under the MIT License")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in li.scan_licenses(docs, own).collect()} == {1: "house", 2: "", 3: "plain", 4: ""}
