@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cadence.workspace import checkpoint_root
+from cadence.workspace import checkpoint_root, job_dir
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
@@ -71,6 +71,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` written once and read again: ``row``, a number of each row's own, and ``doc``, its columns.
+
+    Joins on ``row`` keep rows apart that repeat a doc_id or have none.
+    """
+    path = job_dir(docs.sparkSession, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one, within ``keys``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cadence.llm.common import components, cut_lineage, read_documents
+from cadence.llm.common import components, cut_lineage, read_documents, with_row_keys
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -120,9 +120,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicates, with their own columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` per group of near-duplicates, with its own columns: the one with the smallest doc_id.
+
+    Rows without a doc_id come after all others.  Of rows that repeat the smallest one, one stays.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = named.groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

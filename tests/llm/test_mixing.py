@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from cadence.llm import mixing
@@ -32,7 +33,28 @@ def test_mix_of_made_documents(spark):
             uses[p.start, p.source_no, k] += 1
     assert len(plan) == docs.count() and max(uses.values()) <= 3
     for no, target in {(r.source_no, r.target) for r in plan}:
-        assert abs(taken[no] - target) <= 32 + 0.02 * target
+        assert abs(taken[no] - target) <= 0.5
+
+
+def test_last_slot_equals_laying_out_the_blocks():
+    for size, block_words in ((1, 4), (7, 4), (8, 4), (21, 5), (40, 64)):
+        blocks = -(-size // block_words)
+        turns = [(s, t % blocks) for t, s in enumerate(k for k in range(1, 99) if math.gcd(k, blocks) == 1) if t < 3]
+        lengths = [min(block_words, size - (i * step + shift) % blocks * block_words) for step, shift in turns for i in range(blocks)]
+        for words in range(3 * size + 1):
+            left, slots, last = words, 0, 0
+            while left:
+                last = min(left, lengths[slots])
+                left, slots = left - last, slots + 1
+            assert mixing.last_slot(size, words, block_words, turns) == (slots, last)
+
+
+def test_rows_that_share_a_doc_id_or_have_none(spark):
+    docs = spark.createDataFrame(
+        [(d, " ".join(f"{name}{k}" for k in range(n)), "a", "x") for name, d, n in (("p", 5, 700), ("q", 5, 900), ("r", None, 300), ("s", None, 10))],
+        "doc_id long, text string, source string, row string")
+    words = Counter(w for r in mixing.mix_documents(docs).collect() for w in r.text.split())
+    assert set(words) == {w for r in docs.collect() for w in r.text.split()} and set(words.values()) == {1}
 
 
 def test_mixed_texts_hold_the_drawn_words(spark):

@@ -54,6 +54,14 @@ def test_groups_of_texts(spark):
     assert {r.doc_id for r in kept.collect()} == set(slow_groups(prints).values())
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Rows without a doc_id and rows that repeat one are judged by their texts."""
+    rows = [(None, "alone"), (None, "twice"), (7, "twice"), (3, "same"), (3, "same"), (3, "other"), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    kept = [(r.doc_id, r.text or "") for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "alone"), (7, "twice"), (3, "same"), (3, "other"), (None, "")], key=str)
+
+
 def test_links_of_close_fingerprints(spark):
     rng = random.Random(7)
     base = [rng.getrandbits(64) for _ in range(6)]
