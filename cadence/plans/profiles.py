@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import cleaning, profiles, sessions
+from cadence.operators import cleaning, profiles, reviews, sessions
 from cadence.operators.features import calendar_dates
 from cadence.plans import pipelines
 from cadence.plans.activity import LISTENER
@@ -97,3 +97,17 @@ def daily_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     events = read_play_events(spark, folder).select(
         "event_id", "listener_id", "song_name", "received_ts", "event_post_ts", "play_duration_ms")
     return profiles.daily_profile(cleaning.with_event_time(events), calendar_dates(read_day_calendar(spark, folder)))
+
+
+def year_in_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's year: totals, discoveries, favourite song and artist, busiest day and longest streak."""
+    checkpoint_root(spark)
+    events = read_play_events(spark, folder).select("event_id", "listener_id", "song_name", "artist_name", "received_ts", "event_post_ts")
+    return reviews.year_in_review(reviews.latest_starts(cleaning.with_event_time(events), "artist_name"))
+
+
+def shareable_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly listeners and sessions by country, small countries merged so that no figure is about fewer than five people."""
+    checkpoint_root(spark)
+    events = read_play_events(spark, folder).select("event_id", "listener_id", "song_name", "ip_country_code", "received_ts", "event_post_ts")
+    return reviews.shareable_counts(reviews.latest_starts(cleaning.with_event_time(events), "ip_country_code"))

@@ -113,3 +113,43 @@ FROM s GROUP BY ALL"""
 
 COMPACT_EVENT_LOG_SQL = """
 SELECT * FROM play_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_post_ts DESC) = 1"""
+
+
+# Session starts, each with the values of its last delivered version.
+_LATEST_STARTS = _WITH_FLAGS + """
+, v AS (SELECT listener_id, song_name, event_time, event_id, arg_max(struct_pack(a := artist_name, c := ip_country_code), event_post_ts) AS last
+        FROM dated GROUP BY ALL),
+s AS (SELECT f.listener_id, f.date, year(f.date)::INTEGER AS year, f.song_name, v.last.a AS artist_name, v.last.c AS country
+      FROM flags f JOIN v USING (listener_id, song_name, event_time, event_id) WHERE new_session)
+"""
+
+YEAR_IN_REVIEW_SQL = _LATEST_STARTS + """
+, songs AS (SELECT listener_id, year, song_name, count(*) AS n FROM s GROUP BY ALL),
+artists AS (SELECT listener_id, year, artist_name, count(*) AS n FROM s WHERE artist_name IS NOT NULL GROUP BY ALL),
+fans AS (SELECT *, rank() OVER (PARTITION BY year, artist_name ORDER BY n DESC) AS fan_rank,
+           row_number() OVER (PARTITION BY listener_id, year ORDER BY n DESC, artist_name) AS place FROM artists),
+days AS (SELECT listener_id, year, date, count(*) AS n,
+           date - row_number() OVER (PARTITION BY listener_id, year ORDER BY date)::INTEGER AS run FROM s GROUP BY listener_id, year, date),
+streaks AS (SELECT listener_id, year, count(*) AS length FROM days GROUP BY listener_id, year, run)
+SELECT t.listener_id, t.year, sum(t.n)::BIGINT AS n_sessions, count(*) AS n_songs,
+  count(*) FILTER (NOT EXISTS (SELECT 1 FROM songs o WHERE o.listener_id = t.listener_id AND o.song_name = t.song_name AND o.year < t.year)) AS new_songs,
+  first(t.song_name ORDER BY t.n DESC, t.song_name) AS top_song, any_value(f.artist_name) AS top_artist, any_value(f.fan_rank) AS fan_rank,
+  (SELECT first(d.date ORDER BY d.n DESC, d.date) FROM days d WHERE d.listener_id = t.listener_id AND d.year = t.year) AS busiest_date,
+  (SELECT max(length) FROM streaks k WHERE k.listener_id = t.listener_id AND k.year = t.year)::INTEGER AS longest_streak
+FROM songs t LEFT JOIN fans f ON f.listener_id = t.listener_id AND f.year = t.year AND f.place = 1
+GROUP BY t.listener_id, t.year"""
+
+SHAREABLE_COUNTRY_COUNTS_SQL = _LATEST_STARTS + """
+, m AS (SELECT date_trunc('month', date)::DATE AS month, country, listener_id FROM s),
+g AS (SELECT month, country, count(DISTINCT listener_id) AS n_listeners, count(*) AS n_sessions FROM m GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n_listeners, country) AS place,
+        count(*) FILTER (n_listeners < 5) OVER (PARTITION BY month) AS small FROM g),
+merged AS (SELECT a.month, a.place, count(DISTINCT m.listener_id) AS reached
+           FROM o a JOIN o b ON b.month = a.month AND b.place <= a.place JOIN m ON m.month = b.month AND m.country = b.country
+           WHERE a.small > 0 AND a.place >= a.small GROUP BY a.month, a.place),
+cut AS (SELECT month, min(place) AS place, arg_min(reached, place) AS reached FROM merged WHERE reached >= 5 GROUP BY month)
+SELECT o.month, '(other)' AS country, any_value(cut.reached) AS n_listeners, sum(o.n_sessions)::BIGINT AS n_sessions
+FROM o JOIN cut ON o.month = cut.month AND o.place <= cut.place GROUP BY o.month
+UNION ALL
+SELECT o.month, o.country, o.n_listeners, o.n_sessions FROM o LEFT JOIN cut USING (month)
+WHERE o.small = 0 OR o.place > cut.place"""

@@ -38,6 +38,8 @@ CASES = {
     "class_balance": (summaries.class_balance, sql_summaries.CLASS_BALANCE_SQL),
     "listener_activity_totals": (profiles.listener_activity_totals, sql_profiles.LISTENER_ACTIVITY_TOTALS_SQL),
     "songs_played_next": (profiles.songs_played_next, sql_profiles.SONGS_PLAYED_NEXT_SQL),
+    "year_in_review": (profiles.year_in_review, sql_profiles.YEAR_IN_REVIEW_SQL),
+    "shareable_country_counts": (profiles.shareable_country_counts, sql_profiles.SHAREABLE_COUNTRY_COUNTS_SQL),
     "top_songs_per_listener": (profiles.top_songs_per_listener, sql_profiles.TOP_SONGS_PER_LISTENER_SQL),
     "duplicate_event_report": (profiles.duplicate_event_report, sql_profiles.DUPLICATE_EVENT_REPORT_SQL),
     "late_arrival_profile": (profiles.late_arrival_profile, sql_profiles.LATE_ARRIVAL_PROFILE_SQL),
