@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import hypothesis
+from cadence.operators import effects, hypothesis
 from cadence.plans.activity import LISTENER, POOLED, feature_rows
 from cadence.sources.sinks import job_output, write_and_reload
 from cadence.workspace import checkpoint_root
@@ -81,3 +81,8 @@ def significant_listener_share(spark: SparkSession, folder: str, alpha: float =
 def month_pairwise_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Which months differ: Welch tests between all pairs of months per listener, corrected for their number."""
     return hypothesis.pairwise_tests(feature_rows(spark, folder), "month", LISTENER)
+
+
+def month_and_weekday_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener, the effect of month and of day of week on daily sessions, each with the other accounted for."""
+    return effects.factor_effects(feature_rows(spark, folder), ["month", "day_of_week"])
