@@ -214,14 +214,18 @@ def monthly_chart(item_days: DataFrame, ranked: str = "artist_name", song: str =
     """Per UTC month, every ``ranked`` value by its sessions, with its rank in the month before.
 
     ``item_days`` holds session counts per (listener, song, ranked, date).  Equal counts share a rank.
+    Ranks are found on the month's distinct counts, so a large catalogue is never sorted in one task.
     """
     started = item_days.where(F.col("session_count") > 0).withColumn("month", F.trunc("date", "month"))
     totals = started.groupBy("month", ranked).agg(
         F.sum("session_count").alias("n_sessions"),
         F.count_distinct(F.col(song)).alias("n_songs"),
         F.count_distinct(F.col(listener)).alias("n_listeners"),
-    )
-    places = totals.withColumn("chart_rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("n_sessions"))))
+    ).checkpoint()
+    above = Window.partitionBy("month").orderBy(F.desc("n_sessions")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = totals.groupBy("month", "n_sessions").agg(F.count(F.lit(1)).alias("sharing")).select(
+        "month", "n_sessions", (1 + F.coalesce(F.sum("sharing").over(above), F.lit(0))).cast("int").alias("chart_rank"))
+    places = totals.join(levels, ["month", "n_sessions"])
     history = Window.partitionBy(ranked).orderBy("month")
     month_before = F.lag("month").over(history) == F.add_months("month", -1)
     return places.withColumn("previous_rank", F.when(month_before, F.lag("chart_rank").over(history))).select(
