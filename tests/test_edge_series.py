@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import classify, cleaning, hypothesis, profiles, sessions, summaries
 from cadence.plans import activity, exports
 from cadence.sources.csv_io import read_csv, write_csv
+from cadence.sources.sinks import current_output
 
 D0 = dt.date(2024, 1, 1)
 SCALED = "listener_id long, date date, z_count double, z_rolling double, z_month double, is_weekend int, split string"
@@ -73,9 +73,10 @@ def test_results_of_two_inputs_stay_readable(spark, data_root, scratch_dir):
     small = activity.daily_session_counts_job(spark, f"{data_root}/sf0.001")
     odd = activity.daily_session_counts_job(spark, f"{data_root}/odd", f"{scratch_dir}/chosen")
     assert small.count() > 0 and odd.count() > 0
-    assert spark.read.parquet(f"{scratch_dir}/chosen/counts").count() == odd.count()
-    with pytest.raises(Exception, match="ALREADY_EXISTS"):
-        activity.daily_session_counts_job(spark, f"{data_root}/odd", f"{scratch_dir}/chosen")
+    assert spark.read.parquet(f"{current_output(spark, f'{scratch_dir}/chosen')}/counts").count() == odd.count()
+    activity.daily_session_counts_job(spark, f"{data_root}/sf0.001", f"{scratch_dir}/chosen")  # replaces the run before
+    now = spark.read.parquet(f"{current_output(spark, f'{scratch_dir}/chosen')}/counts")
+    assert sorted(now.collect()) == sorted(small.collect()) and odd.count() > 0
 
 
 def test_csv_values_with_line_breaks(spark, scratch_dir):
