@@ -31,7 +31,9 @@ TRIALS = 128  # sampled vectors that are used as queries to measure the reach
 LIST_ROWS, MOST_LISTS = 1024, 1024  # rows of a list while there are fewer than MOST_LISTS
 REPLICAS, BORDER = 3, 1.1  # a vector is in up to REPLICAS lists, with centres up to BORDER times as far as the nearest
 LINKS, ENTRIES = 16, 16  # neighbours of a centre in the graph, and centres that a search starts from
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4096  # rows of a list that meet in one task
+AT_ONCE = 64  # vectors whose lists are looked up together; with distances to all centres they fill some MB
+BLOCK_VALUES = 1 << 21  # components of the vectors, and of the queries, that meet in one task
+TASKS = 24  # shares that a small table is searched in at least, if it has as many lists
 
 
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -159,7 +161,7 @@ def fit_index(ids: np.ndarray, sample: np.ndarray, length: float, lists: int, k:
     few = max(1, min(k, len(sample) - 1))
     nearest = np.argpartition(products, -few, axis=1)[:, -few:]
     far = distances(index.lengthened(sample[asked], True), index.graph.centres)
-    parts = [(at, *index.lists_of(points[at : at + 512])) for at in range(0, len(points), 512)]
+    parts = [(at, *index.lists_of(points[at : at + AT_ONCE])) for at in range(0, len(points), AT_ONCE)]
     row, lst = np.concatenate([at + row for at, row, _, _ in parts]), np.concatenate([lst for _, _, lst, _ in parts])
     copy = np.arange(len(row)) - np.searchsorted(row, row)
     index.sample_ids, index.sample, index.sample_lists = ids, sample, np.repeat(lst[copy == 0][:, None], REPLICAS, axis=1)
@@ -194,6 +196,20 @@ def best_products(
     return pd.concat(found)
 
 
+def best_in_lists(held: pd.DataFrame, vectors: np.ndarray, some: pd.DataFrame, queries: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best answers that each query finds in those of the ``held`` lists that it reads."""
+    readers = np.repeat(np.arange(len(some)), some["lists"].map(len))
+    read, lists, found = np.concatenate(some["lists"].to_numpy()), held["list"].to_numpy(), []
+    ids, query_ids, least = held["vec_id"].to_numpy(), some["vec_id"].to_numpy(), some["least"].to_numpy()
+    for number in np.intersect1d(read, lists):
+        v, q = np.flatnonzero(lists == number), readers[read == number]
+        found.append(best_products(ids[v], vectors[v], query_ids[q], queries[q], least[q], k))
+    if not found:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    best = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return best.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, list_rows: int = LIST_ROWS) -> DataFrame:
     """query_id, rank, vec_id and score of ``k`` vectors with very large inner products per query.
 
@@ -233,47 +249,57 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, list_rows: int =
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                some = batch.iloc[at : at + 1024]
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.iloc[at : at + AT_ONCE]
                 row, lst, copy = index.lists_of(index.lengthened(matrix(some["v"])))
                 yield pd.DataFrame({"list": lst, "first": copy == 0, "vec_id": some["vec_id"].to_numpy()[row], "v": some["v"].to_numpy()[row]})
 
     posted = cut_lineage(rows.mapInPandas(place, "list int, first boolean, vec_id long, v array<double>"))
     sizes = posted.groupBy("list").agg(F.count_if("first").alias("own"), F.count("*").alias("all")).toPandas()  # MOST_LISTS rows
-    index.sizes = np.zeros(len(index.graph.centres), int)
-    index.sizes[sizes["list"]] = sizes["own"]
+    index.sizes, held = np.zeros(len(index.graph.centres), int), np.zeros(len(index.graph.centres), int)
+    index.sizes[sizes["list"]], held[sizes["list"]] = sizes["own"], sizes["all"]
+    # Neighbouring lists share a shelf, so that a query is sent once to all that it reads there.
+    block = max(1, BLOCK_VALUES // widest)
+    shelves = (np.cumsum(held) - held) // min(block, -(-int(held.sum()) // TASKS))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                some = batch.iloc[at : at + 1024]
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.iloc[at : at + AT_ONCE]
                 ids, queries = some["vec_id"].to_numpy(), matrix(some["v"])
                 row, lst = index.lists_for(index.lengthened(queries, True), k)
                 least = index.least_products(ids, queries, row, lst, k)
-                yield pd.DataFrame({"list": lst, "vec_id": ids[row], "v": some["v"].to_numpy()[row], "least": least[row]})
-
-    reads = cut_lineage(asked.mapInPandas(ask, "list int, vec_id long, v array<double>, least double"))
-    readers = reads.groupBy("list").agg(F.count("*").alias("readers")).toPandas()
-    parts = sizes.merge(readers, on="list")
-    parts = pd.DataFrame({"list": parts["list"], "rows": -(-parts["all"] // BLOCK_ROWS), "columns": -(-parts["readers"] // BLOCK_QUERIES)})
+                order = np.lexsort((lst, row))
+                row, lst = row[order], lst[order]
+                starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shelves[lst], prepend=-1))
+                row, lists = row[starts], np.split(lst, starts[1:])
+                yield pd.DataFrame({
+                    "shelf": shelves[[x[0] for x in lists]], "lists": lists, "vec_id": ids[row], "v": some["v"].to_numpy()[row], "least": least[row]})
+
+    reads = cut_lineage(asked.mapInPandas(ask, "shelf int, lists array<int>, vec_id long, v array<double>, least double"))
+    readers = reads.groupBy("shelf").agg(F.count("*").alias("readers")).toPandas()
+    parts = pd.DataFrame({"shelf": shelves, "all": held}).groupby("shelf", as_index=False).sum().merge(readers, on="shelf")
+    # A shelf ends with the list that fills it, so up to two blocks stay together.
+    parts = pd.DataFrame({"shelf": parts["shelf"], "rows": -(-parts["all"] // (2 * block)), "columns": -(-parts["readers"] // block)})
     if parts.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    parts = F.broadcast(spark.createDataFrame(parts, "list int, rows int, columns int"))
+    parts = F.broadcast(spark.createDataFrame(parts, "shelf int, rows int, columns int"))
+    places = F.broadcast(spark.createDataFrame(list(enumerate(shelves.tolist())), "list int, shelf int"))
 
     def blocks(df: DataFrame, own: str, other: str) -> DataFrame:
-        """Rows of a long list are dealt to blocks, and each meets all blocks of the other side."""
-        placed = df.join(parts, "list").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
+        """Rows of a long shelf are dealt to blocks, and each meets all blocks of the other side."""
+        placed = df.join(parts, "shelf").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
         met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return met.select("list", F.col("own").alias(own), F.col("other").alias(other), *[c for c in df.columns if c != "list"])
+        return met.select("shelf", F.col("own").alias(own), F.col("other").alias(other), *[c for c in df.columns if c != "shelf"])
 
     def search(held: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         if held.empty or some.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_products(
-            held["vec_id"].to_numpy(), matrix(held["v"]), some["vec_id"].to_numpy(), matrix(some["v"]), some["least"].to_numpy(), k)
+        return best_in_lists(held, matrix(held["v"]), some, matrix(some["v"]), k)
 
-    keys = ["list", "rows", "columns"]
-    met = blocks(posted.drop("first"), "rows", "columns").groupBy(keys).cogroup(blocks(reads, "columns", "rows").groupBy(keys))
+    keys = ["shelf", "rows", "columns"]
+    shelved = blocks(posted.drop("first").join(places, "list"), "rows", "columns")
+    met = shelved.groupBy(keys).cogroup(blocks(reads, "columns", "rows").groupBy(keys))
     found = met.applyInPandas(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -54,3 +54,16 @@ def test_odd_vectors_copies_and_ties(spark):
     assert vi.nearest(rows, rows.limit(0)).collect() == []
     shorter = table(spark, [(1, [2.0], "x"), (2, [1.0, 3.0], "x")])
     assert answers(vi.nearest(shorter, shorter)) == {1: [(2, 2.0)], 2: [(1, 2.0)]}
+
+
+def test_a_query_is_sent_once_to_neighbouring_lists(spark, monkeypatch):
+    """Evenly spread vectors: queries read most lists, but what is sent grows with the shelves."""
+    rng = np.random.default_rng(3)
+    rows = table(spark, [(i, [float(x) for x in rng.normal(size=16)], "x") for i in range(2000)])
+    written, cut = [], vi.cut_lineage
+    monkeypatch.setattr(vi, "TASKS", 4)
+    monkeypatch.setattr(vi, "cut_lineage", lambda df: written.append(cut(df)) or written[-1])
+    asked = rows.where("vec_id % 20 = 0")
+    got = answers(vi.nearest(rows, asked, k=10, list_rows=20))
+    assert len(got) == 100 and all(len(a) == 10 for a in got.values())
+    assert written[-1].count() <= 5 * 100
