@@ -103,21 +103,28 @@ def coder(path: str | None = None) -> PieceCoder:
     return PieceCoder(path or tokenizer_file(MODEL_FILE))
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
-    """One row per chunk of every text: doc_id, part, parts, ids, the text decoded from the
-    ids, and ``restored``: whether that equals the chunk.
-
-    A text of up to ``chunk`` characters has one row.  A null text counts as empty, and an empty one
-    has no ids.  The ids and decoded parts joined in order are those of the text.  Rows that repeat
-    a doc_id, or have none, are encoded each on its own.
-    """
+def in_chunks(docs: DataFrame, model_file: str | None, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Texts of up to ``chunk`` characters as they are, and the chunks of longer ones; ``row`` tells the longer texts apart."""
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
+            for row, doc_id, text in zip(*batch.columns, strict=True):
                 parts = coder(model_file).cut(text.as_py(), chunk)
                 for part, piece in enumerate(parts):
-                    yield pa.RecordBatch.from_pylist([{"doc_id": doc_id.as_py(), "part": part, "parts": len(parts), "text": piece}], out_chunk)
+                    found = {"row": row.as_py(), "doc_id": doc_id.as_py(), "part": part, "parts": len(parts), "text": piece}
+                    yield pa.RecordBatch.from_pylist([found], out_chunk)
+
+    out_chunk = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()), ("parts", pa.int32()), ("text", pa.string())])
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    short = texts.where(F.length("text") <= chunk).select(
+        F.lit(None).cast("long").alias("row"), "doc_id", F.lit(0).alias("part"), F.lit(1).alias("parts"), "text")
+    long = texts.where(F.length("text") > chunk).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    long = long.mapInArrow(to_chunks, "row long, doc_id long, part int, parts int, text string")
+    return short, long.repartition("row", "part")
+
+
+def encode_chunks(chunks: DataFrame, model_file: str | None) -> DataFrame:
+    """The rows of :func:`in_chunks` with their ids, the text decoded from these, and whether it is ``restored``."""
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(model_file)
@@ -131,21 +138,39 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
                 decoded = [own.decode(x)[first:] for x, first in zip(ids, firsts, strict=True)]
                 restored = pa.array([a == b for a, b in zip(decoded, texts, strict=True)], pa.bool_())
+                kept = ["row", "doc_id", "part", "parts"]
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in ("doc_id", "part", "parts")), pa.ListArray.from_arrays(ends, flat), pa.array(decoded, pa.string()), restored],
-                    ["doc_id", "part", "parts", "ids", "text", "restored"])
+                    [*(rows.column(c) for c in kept), pa.ListArray.from_arrays(ends, flat), pa.array(decoded, pa.string()), restored],
+                    [*kept, "ids", "text", "restored"])
 
-    out_chunk = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("parts", pa.int32()), ("text", pa.string())])
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    short = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), F.lit(1).alias("parts"), "text")
-    long = texts.where(F.length("text") > chunk).mapInArrow(to_chunks, "doc_id long, part int, parts int, text string")
-    ready = short.union(long.repartition("doc_id", "part"))
-    return ready.mapInArrow(to_ids, "doc_id long, part int, parts int, ids array<int>, text string, restored boolean")
+    return chunks.mapInArrow(to_ids, "row long, doc_id long, part int, parts int, ids array<int>, text string, restored boolean")
+
+
+def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
+    """One row per chunk of every text: doc_id, part, parts, ids, the text decoded from the
+    ids, and ``restored``: whether that equals the chunk.
+
+    A text of up to ``chunk`` characters has one row.  A null text counts as empty, and an empty one
+    has no ids.  The ids and decoded parts joined in order are those of the text.  Rows that repeat
+    a doc_id, or have none, are encoded each on its own.
+    """
+    short, long = in_chunks(docs, model_file, chunk)
+    return encode_chunks(short.union(long), model_file).drop("row")
+
+
+def encode_whole_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
+    """One row per text: doc_id, n_parts, n_tokens, restored, and all its ids with the text decoded from them.
+
+    As in :func:`encode_documents`, but the chunks of a long text are joined again.  Only those are shuffled.
+    """
+    short, long = (encode_chunks(x, model_file) for x in in_chunks(docs, model_file, chunk))
+    chunks = F.sort_array(F.collect_list(F.struct("part", "ids", "text"))).alias("chunks")
+    joined = long.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("parts").alias("parts"), F.min("restored").alias("restored"), chunks)
+    joined = joined.select("doc_id", "parts", "restored", F.flatten("chunks.ids").alias("ids"), F.array_join("chunks.text", "").alias("text"))
+    whole = short.select(joined.columns).union(joined)
+    return whole.select("doc_id", F.col("parts").alias("n_parts"), F.size("ids").cast("long").alias("n_tokens"), "restored", "ids", "text")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document in ``folder``: chunks, number of ids, and whether decoding gives the text back."""
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    coded = encode_documents(docs)
-    return coded.groupBy("doc_id").agg(
-        F.max("parts").alias("n_parts"), F.sum(F.size("ids")).alias("n_tokens"), F.min("restored").alias("restored"))
+    """Every document in ``folder`` with its ids, the text decoded from them, and whether that is the given one."""
+    return encode_whole_documents(read_documents(spark, folder).select("doc_id", "text"))

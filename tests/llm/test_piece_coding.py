@@ -65,3 +65,13 @@ def test_query(spark, data_root, library):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
     assert len(rows) == len(texts) and all(r.restored for r in rows)
     assert all(r.n_tokens == len(library.encode(texts[r.doc_id] or "")) for r in rows)
+    for r in rows:
+        assert r.text == (texts[r.doc_id] or "") and r.ids == library.encode(r.text)
+
+
+def test_whole_documents_have_all_ids_and_their_text(spark, library):
+    texts = ["", None, "short", "a longer text of several chunks " * 9, "a longer text of several chunks " * 9, "other " * 50]
+    docs = spark.createDataFrame([*zip([0, 1, 2, 3, 3, None], texts)], "doc_id long, text string")
+    found = [(r.doc_id, r.text, r.ids, r.n_tokens, r.restored) for r in pc.encode_whole_documents(docs, chunk=20).collect()]
+    want = [(d, t or "", ids := library.encode(t or ""), len(ids), True) for d, t in docs.collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
