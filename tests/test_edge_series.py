@@ -106,3 +106,12 @@ def test_monthly_chart_of_artists(spark):
     chart = profiles.monthly_chart(sessions.session_start_counts(events, item=["song_name", "artist_name"]))
     assert sorted((r.month.month, *r[1:]) for r in chart.collect()) == [
         (1, "x", 1, 2, 2, 2, None), (1, "y", 2, 1, 1, 1, None), (2, "x", 1, 1, 1, 1, 1), (2, "y", 1, 1, 1, 1, 2), (4, "x", 1, 1, 1, 1, None)]
+
+
+def test_session_counts_hold_no_hash_table_of_events(spark):
+    times = ["10:00:00", "10:00:00", "10:04:00", "10:59:00", "11:03:00", "11:09:00", "13:00:00"]
+    rows = spark.createDataFrame([(7, "A", f"2025-01-01 {t}") for t in times], "listener_id long, song_name string, t string")
+    events = rows.select("listener_id", "song_name", F.to_timestamp("t").alias("event_time"), F.to_date("t").alias("date"))
+    chunks = sessions.session_start_chunks(events)
+    assert sorted((r["chunk"], r["session_count"]) for r in chunks.collect()) == [(10, 2), (11, 1), (13, 1)]
+    assert "HashAggregate" not in chunks._jdf.queryExecution().executedPlan().toString()
