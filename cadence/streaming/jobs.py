@@ -22,6 +22,7 @@ from cadence.operators.features import daily_features
 from cadence.operators.sessions import MICROS_PER_DAY
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA
 from cadence.streaming import state as st
+from cadence.workspace import checkpoint_root
 
 LATENESS_DAYS = 10
 
@@ -127,7 +128,9 @@ def stream_session_starts(
             late = late | (F.col("date") <= through)
         told = with_event_time(batch).withColumn("late", F.coalesce(late, F.lit(False)))
         told.where("late").select(batch.columns).write.parquet(f"{state}/late/run={run}")
-        dates = st.store_keys(session, st.session_keys(told.where("not late").select(batch.columns)), state, run)
+        checkpoint_root(session)
+        keys = st.session_keys(told.where("not late").select(batch.columns)).checkpoint()
+        dates = st.store_keys(session, keys, state, run)
         arrived = batch.agg(utc_date(F.max("event_post_ts"))).first()[0]
         latest = max((d for d in (arrived, *(r["latest"] for r in done)) if d), default=None)
         final = latest and latest - timedelta(days=lateness_days + 1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cadence.operators.cleaning import with_event_time
-from cadence.operators.sessions import event_gaps, session_start_flags
+from cadence.operators.sessions import event_gaps, session_start_chunks, session_start_flags
 from cadence.workspace import checkpoint_root
 
 STORE_SCHEMA = "listener_id long, song_name string, t_us long, event_id long, run string, date date"
@@ -48,9 +48,7 @@ def session_keys(events: DataFrame) -> DataFrame:
 
 
 def store_keys(spark: SparkSession, keys: DataFrame, state: str, run: str) -> list[date]:
-    """Write a run's session keys and return the dates in them, at most one for each calendar day."""
-    checkpoint_root(spark)
-    keys = keys.checkpoint()
+    """Write a run's session keys and return the dates in them, at most one for each calendar day; ``keys`` is read several times."""
     keys.sort("date", "listener_id", "t_us").write.parquet(f"{state}/events/run={run}")
     return sorted(r["date"] for r in keys.select("date").distinct().collect())
 
@@ -115,7 +113,8 @@ def fold_keys(spark: SparkSession, keys: DataFrame, arrived: DataFrame, state: s
         stored = read_runs(spark, f"{state}/events", STORE_SCHEMA, [r["run"] for r in done])
         touched = keys.select(*PAIR).distinct()
         seen = keys.unionByName(stored.where(now).drop("run").join(touched, PAIR, "left_semi"))
-    counts = session_starts_of(seen).groupBy(*PAIR).agg(F.count("*").alias("session_count")).checkpoint()
+    chunks = session_start_chunks(seen.withColumn("event_time", F.timestamp_micros("t_us")))
+    counts = chunks.groupBy(*PAIR).agg(F.sum("session_count").alias("session_count")).checkpoint()
     counts.sort("date").write.parquet(f"{state}/counts/run={run}")
     before = read_counts(spark, state).where(now).withColumnRenamed("session_count", "before")
     changed = counts.join(before, PAIR, "left").groupBy("listener_id").agg(
