@@ -36,4 +36,5 @@ def combine_exports(
     logs = [read_export(spark, path, schema).withColumn("export_no", F.lit(no).cast("int")) for no, path in deliveries]
     log = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logs, empty)
     known = ["export_no", *schema.fieldNames()]
-    return log.dropDuplicates(list(key)).select(*known, *[f"`{c}`" for c in sorted(set(log.columns) - set(known))])
+    # Few keys repeat, so rows are compared only after the shuffle.
+    return log.repartition(*key).dropDuplicates(list(key)).select(*known, *[f"`{c}`" for c in sorted(set(log.columns) - set(known))])

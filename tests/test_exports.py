@@ -26,6 +26,8 @@ def test_exports_match_by_header_and_count_once(spark, scratch_dir):
         rows = [tuple(r) for r in log.collect()]
         assert log.columns == ["export_no", "id", "posted", "song", "loud", "extra"]
         assert len(rows) == 5 and set(rows) == want
+        # Rows are sorted once, after the shuffle.
+        assert "Aggregate" not in log._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
 def test_no_exports(spark):
