@@ -115,3 +115,10 @@ def test_session_counts_hold_no_hash_table_of_events(spark):
     chunks = sessions.session_start_chunks(events)
     assert sorted((r["chunk"], r["session_count"]) for r in chunks.collect()) == [(10, 2), (11, 1), (13, 1)]
     assert "HashAggregate" not in chunks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_versions_compare_rows_only_after_the_shuffle(spark):
+    events = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (1, 2, "c"), (2, 1, None)], "event_id long, event_post_ts long, song_name string")
+    latest = cleaning.latest_versions(events)
+    assert sorted(latest.collect()) == [(1, 3, "b"), (2, 1, None)]
+    assert "Aggregate" not in latest._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
