@@ -22,7 +22,6 @@ from cadence.operators.features import daily_features
 from cadence.operators.sessions import MICROS_PER_DAY
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA
 from cadence.streaming import state as st
-from cadence.workspace import checkpoint_root
 
 LATENESS_DAYS = 10
 
@@ -122,15 +121,13 @@ def stream_session_starts(
         if any(r["batch"] == batch_id for r in done):
             return
         run, through = st.new_run(), _emitted_through(done)
-        delay = F.unix_micros("event_post_ts") - F.unix_micros("event_time")
-        late = delay > lateness_days * MICROS_PER_DAY
-        if through is not None:
-            late = late | (F.col("date") <= through)
-        told = with_event_time(batch).withColumn("late", F.coalesce(late, F.lit(False)))
-        told.where("late").select(batch.columns).write.parquet(f"{state}/late/run={run}")
-        checkpoint_root(session)
-        keys = st.session_keys(told.where("not late").select(batch.columns)).checkpoint()
-        dates = st.store_keys(session, keys, state, run)
+        # Compared with one bound, so that a filter parses the time text once; greatest() skips nulls.
+        closed = F.lit(None if through is None else ((through - date(1970, 1, 1)).days + 1) * MICROS_PER_DAY).cast("long")
+        bound = F.greatest(F.unix_micros("event_post_ts") - lateness_days * MICROS_PER_DAY, closed)
+        late = F.unix_micros("event_time") < F.coalesce(bound, F.lit(-(2**63)))
+        told = with_event_time(batch)
+        told.where(late).select(batch.columns).write.parquet(f"{state}/late/run={run}")
+        dates = st.store_keys(session, st.timed_keys(told.where(~late)), state, run)
         arrived = batch.agg(utc_date(F.max("event_post_ts"))).first()[0]
         latest = max((d for d in (arrived, *(r["latest"] for r in done)) if d), default=None)
         final = latest and latest - timedelta(days=lateness_days + 1)

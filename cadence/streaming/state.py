@@ -4,8 +4,8 @@ A late event can split or merge sessions of its (listener, song, date), so
 counts are never incremented; the (listener, date) pairs a batch touches are recounted
 from every event seen so far.  Nothing in a state folder is ever changed or removed:
 
-* ``events/run=<r>``: the distinct session keys that one run added, sorted by date, so
-  that a filter on dates skips most files and parts of files.
+* ``events/run=<r>``: the distinct session keys that one run added, each file sorted by date,
+  so that a filter on dates skips most of its pages.
 * ``counts/run=<r>``: daily session counts of the pairs it touched.
 * ``changes/run=<r>``: what the run changed in each listener's totals.
 * ``commits``: one row for each finished batch, with its run and the dates it touched.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cadence.operators.cleaning import with_event_time
-from cadence.operators.sessions import event_gaps, session_start_chunks, session_start_flags
+from cadence.operators.sessions import first_events, session_start_chunks
 from cadence.workspace import checkpoint_root
 
 STORE_SCHEMA = "listener_id long, song_name string, t_us long, event_id long, run string, date date"
@@ -43,14 +43,23 @@ def new_run() -> str:
 def session_keys(events: DataFrame) -> DataFrame:
     """Distinct (listener, song, date, time, event id) of the kept events of a batch."""
     parsed = with_event_time(events.select("event_id", "listener_id", "song_name", "received_ts"))
-    kept = parsed.where(F.col("song_name").isNotNull() & F.col("event_time").isNotNull())
+    return timed_keys(parsed.where(F.col("event_time").isNotNull()))
+
+
+def timed_keys(timed: DataFrame) -> DataFrame:
+    """The session keys of events with ``event_time``, which must not be null, and ``date``."""
+    kept = timed.where(F.col("song_name").isNotNull())
     return kept.select("listener_id", "song_name", F.unix_micros("event_time").alias("t_us"), "event_id", "date").distinct()
 
 
 def store_keys(spark: SparkSession, keys: DataFrame, state: str, run: str) -> list[date]:
-    """Write a run's session keys and return the dates in them, at most one for each calendar day; ``keys`` is read several times."""
-    keys.sort("date", "listener_id", "t_us").write.parquet(f"{state}/events/run={run}")
-    return sorted(r["date"] for r in keys.select("date").distinct().collect())
+    """Write a run's session keys, each file sorted by date, and return the dates in them, at most one for each calendar day.
+
+    ``keys`` is computed once; whatever else needs them reads the written files.
+    """
+    keys.sortWithinPartitions("date").write.parquet(f"{state}/events/run={run}")
+    dates = read_runs(spark, f"{state}/events", STORE_SCHEMA, [run]).select("date").distinct()
+    return sorted(r["date"] for r in dates.collect())
 
 
 def read_runs(spark: SparkSession, path: str, schema: str, runs: Sequence[str]) -> DataFrame:
@@ -77,9 +86,7 @@ def commit(
 
 def session_starts_of(keys: DataFrame) -> DataFrame:
     """Session starts among stored keys, with the smallest event id at their time."""
-    times = keys.groupBy("listener_id", "song_name", "date", "t_us").agg(F.min("event_id").alias("event_id"))
-    times = times.withColumn("event_time", F.timestamp_micros("t_us"))
-    return session_start_flags(event_gaps(times)).where("new_session")
+    return first_events(keys.withColumn("event_time", F.timestamp_micros("t_us")))
 
 
 def committed(spark: SparkSession, state: str, kind: str, schema: str) -> DataFrame:

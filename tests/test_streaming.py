@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.features import calendar_dates
 from cadence.operators import profiles
+from cadence.operators.sessions import first_events
 from cadence.plans import activity, incremental, pipelines
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA, read_day_calendar, read_play_events
 from cadence.streaming import jobs, state
@@ -145,3 +146,22 @@ def test_rows_posted_before_the_last_merged_one_count(spark, scratch_dir):
     incremental.merge_arrivals(spark, _events(spark, [first]), scratch_dir)
     merged = incremental.merge_arrivals(spark, _events(spark, [first, behind]), scratch_dir)
     assert _rows(merged) == [(7, dt.date(2025, 1, 4), 1), (7, dt.date(2025, 1, 5), 1)]
+
+
+def test_session_starts_are_found_without_a_join(spark, halves):
+    keys = state.session_keys(halves[0])
+    starts = state.session_starts_of(keys)
+    assert "Join" not in starts._jdf.queryExecution().optimizedPlan().toString()
+    want = pipelines.session_starts(halves[0].select("event_id", "listener_id", "song_name", "received_ts").distinct())
+    columns = ["event_id", "listener_id", "song_name", "event_time", "date"]
+    assert sorted(starts.select(columns).collect()) == sorted(want.select(columns).collect())
+
+
+def test_first_events_across_hours_and_at_equal_times(spark):
+    def at(*clock):
+        return dt.datetime(2025, 1, 1, *clock, tzinfo=dt.timezone.utc)
+
+    # Made-up plays: a session over the full hour, one at exactly five minutes, ties, and one just over five minutes.
+    times = [(2, at(9, 58)), (1, at(9, 58)), (3, at(10, 1)), (4, at(10, 6)), (5, at(10, 11, 1)), (6, at(10, 59)), (7, at(12, 0)), (8, at(12, 0))]
+    events = spark.createDataFrame([(1, i, "A", t, dt.date(2025, 1, 1)) for i, t in times], "listener_id long, event_id long, song_name string, event_time timestamp, date date")
+    assert sorted(r.event_id for r in first_events(events).collect()) == [1, 5, 6, 7]
