@@ -26,7 +26,6 @@ from pyspark.sql.utils import AnalysisException
 
 from cadence.operators.cleaning import with_event_time
 from cadence.operators.sessions import first_events, session_start_chunks
-from cadence.workspace import checkpoint_root
 
 STORE_SCHEMA = "listener_id long, song_name string, t_us long, event_id long, run string, date date"
 COUNTS_SCHEMA = "listener_id long, date date, session_count long, run string"
@@ -112,17 +111,18 @@ def fold_keys(spark: SparkSession, keys: DataFrame, arrived: DataFrame, state: s
     done = commits(spark, state)
     if any(r["batch"] == batch for r in done):
         return
-    checkpoint_root(spark)
-    run, keys = new_run(), keys.checkpoint()
+    run = new_run()
     dates = store_keys(spark, keys, state, run)
+    keys = read_runs(spark, f"{state}/events", STORE_SCHEMA, [run]).drop("run")
     now, seen = F.col("date").isin(*dates) if dates else F.lit(False), keys
     if done:
         stored = read_runs(spark, f"{state}/events", STORE_SCHEMA, [r["run"] for r in done])
         touched = keys.select(*PAIR).distinct()
         seen = keys.unionByName(stored.where(now).drop("run").join(touched, PAIR, "left_semi"))
     chunks = session_start_chunks(seen.withColumn("event_time", F.timestamp_micros("t_us")))
-    counts = chunks.groupBy(*PAIR).agg(F.sum("session_count").alias("session_count")).checkpoint()
-    counts.sort("date").write.parquet(f"{state}/counts/run={run}")
+    counts = chunks.groupBy(*PAIR).agg(F.sum("session_count").alias("session_count"))
+    counts.sortWithinPartitions("date").write.parquet(f"{state}/counts/run={run}")
+    counts = read_runs(spark, f"{state}/counts", COUNTS_SCHEMA, [run]).drop("run")
     before = read_counts(spark, state).where(now).withColumnRenamed("session_count", "before")
     changed = counts.join(before, PAIR, "left").groupBy("listener_id").agg(
         F.sum(F.col("session_count") - F.coalesce("before", F.lit(0))).alias("n_sessions"),

@@ -13,6 +13,7 @@ from cadence.operators.sessions import first_events
 from cadence.plans import activity, incremental, pipelines
 from cadence.sources.tables import PLAY_EVENTS_SCHEMA, read_day_calendar, read_play_events
 from cadence.streaming import jobs, state
+from cadence.workspace import checkpoint_root
 
 
 def _batch_counts(events):
@@ -165,3 +166,15 @@ def test_first_events_across_hours_and_at_equal_times(spark):
     times = [(2, at(9, 58)), (1, at(9, 58)), (3, at(10, 1)), (4, at(10, 6)), (5, at(10, 11, 1)), (6, at(10, 59)), (7, at(12, 0)), (8, at(12, 0))]
     events = spark.createDataFrame([(1, i, "A", t, dt.date(2025, 1, 1)) for i, t in times], "listener_id long, event_id long, song_name string, event_time timestamp, date date")
     assert sorted(r.event_id for r in first_events(events).collect()) == [1, 5, 6, 7]
+
+
+def test_a_fold_stores_its_keys_once(spark, halves, scratch_dir):
+    def stored():
+        folder = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        return files.getContentSummary(folder).getFileCount() if files.exists(folder) else 0
+
+    checkpoint_root(spark)
+    before = stored()
+    state.fold_batch(spark, halves[0], scratch_dir, 0)
+    assert stored() == before  # they are in the event store, and nowhere else
