@@ -27,7 +27,7 @@ from cadence.workspace import job_dir
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # stands after every document
 SHARD_IDS = 1 << 19  # a shard is closed when it has so many ids
-WORDS = 1 << 17  # short words that a worker remembers while it encodes a partition, some 30 MB
+WORDS = 1 << 19  # short words that a worker remembers from one partition to the next, some 80 MB
 LEAST_COUNT = 4  # a rule takes three numbers and each use of it saves one, so it pays from here on
 SLOTS = 1 << 18
 
@@ -41,12 +41,13 @@ FILE_SCHEMA = (
 class IdEncoder:
     """Encodes texts with a tokenizers vocabulary file that drops white space; remembers short words.
 
-    No token reaches over a blank or line break, so texts are encoded word by word.
+    No token reaches over a blank or line break, so texts are encoded word by word.  Plain texts are split
+    the way the vocabulary splits them, so a word is looked up once whatever its case and punctuation.
     """
 
-    # Words of printable ASCII characters and western European letters, and how the vocabulary splits them.
-    PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
-    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    # Blanks, line breaks, printable ASCII characters and western European letters, and how the vocabulary splits them.
+    PLAIN = re.compile(r"[ \n!-~À-ÖØ-öø-ÿ]*")
+    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \na-z0-9ß-öø-ÿ]+")
     # The model reads bytes as characters: printable ones as themselves, the others from 256 on.
     BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
@@ -55,7 +56,8 @@ class IdEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenize = self.tokenizer.model.tokenize
-        self.of_word = Memo(self._word, WORDS)
+        self.of_part = Memo(self._part, WORDS)
+        self.of_word = Memo(self._word, WORDS // 8)  # only words of texts that aren't plain
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
@@ -66,15 +68,20 @@ class IdEncoder:
             part = part.encode().decode("latin-1").translate(self.BYTES)
         return self._bytes([t.id for t in self.tokenize(part)])
 
+    def _plain(self, text: str) -> bytes | None:
+        """Ids of a plain text, None for any other; special tokens such as <|endoftext|> aren't plain."""
+        if "<|" in text or not self.PLAIN.fullmatch(text):
+            return None
+        return b"".join(map(self.of_part.__getitem__, self.PARTS.findall(text.lower())))
+
     def _word(self, word: str) -> bytes:
-        if self.PLAIN.fullmatch(word):
-            parts = self.PARTS.findall(word.lower())
-            return self._part(word) if parts == [word] else b"".join(map(self.of_word.__getitem__, parts))
-        return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self._plain(word)
+        return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids) if ids is None else ids
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as 32-bit integers."""
-        return b"".join(map(self.of_word.__getitem__, text.replace("\n", " ").split(" ")))
+        ids = self._plain(text)
+        return b"".join(map(self.of_word.__getitem__, text.replace("\n", " ").split(" "))) if ids is None else ids
 
 
 @lru_cache(maxsize=2)
@@ -94,14 +101,21 @@ def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.nd
     Rounds go on until no pair occurs ``least`` times.  Where frequent pairs overlap, a round takes the
     more frequent one, so the most frequent of all is always replaced everywhere.  Pairs are looked
     up in a hash table with one place per slot; where two frequent pairs fall into one slot, the
-    rarer waits for a later round.
+    rarer waits for a later round.  A pair that is rare once stays rare, so a round only looks at the
+    places where a frequent pair was left or a new symbol stands.
     """
     first = symbol = int(ids.max(initial=0)) + 1
     sequence, rules, lengths = ids.astype(np.int64), [np.zeros(0, np.int64)], np.ones(first, np.int64)
-    while len(sequence) > 1:
-        pairs = sequence[:-1] << 32 | sequence[1:]
+    places = np.arange(len(sequence) - 1)
+    while len(places):
+        pairs = sequence[places] << 32 | sequence[places + 1]
+        slots = _slot(pairs)
+        some = np.flatnonzero((np.bincount(slots, minlength=SLOTS) >= least)[slots])  # the others are rare
+        if not len(some):
+            break
+        places, pairs, slots = places[some], pairs[some], slots[some]
         # Of equal pairs that overlap, as in a run of one symbol, every second counts.
-        same = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+        same = np.flatnonzero((pairs[1:] == pairs[:-1]) & (places[1:] == places[:-1] + 1)) + 1
         if len(same):
             begins = np.maximum.accumulate(np.where(np.diff(same, prepend=-2) > 1, same, 0))
             pairs[same[(same - begins) % 2 == 0]] = -1
@@ -115,14 +129,21 @@ def build_grammar(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.nd
             break
         table, rank = np.full(SLOTS, -2, np.int64), np.zeros(SLOTS, np.int64)
         table[_slot(often)], rank[_slot(often)] = often, np.arange(1, len(often) + 1)
-        slots = _slot(pairs)
-        ranks = np.where(table[slots] == pairs, rank[slots], 0)
-        at = np.flatnonzero((ranks > np.append(0, ranks[:-1])) & (ranks > np.append(ranks[1:], 0)))
-        used, which, uses = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        pays = uses >= least
-        at, which, used = at[pays[which]], (np.cumsum(pays) - 1)[which[pays[which]]], used[pays]
+        ranks, around = np.where(table[slots] == pairs, rank[slots], 0), np.zeros(len(sequence) + 1, np.int64)
+        around[places + 1] = ranks
+        best = (ranks > around[places]) & (ranks > around[places + 2])
+        at, ranks = places[best], ranks[best]
+        used = np.flatnonzero(np.bincount(ranks) >= least)  # ranks of the pairs that pay
+        used = used[np.argsort(often[used - 1])]
+        number = np.full(len(often) + 1, -1)
+        number[used] = np.arange(len(used))
+        pays = number[ranks] >= 0
+        at, which, used = at[pays], number[ranks[pays]], often[used - 1]
+        look, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
+        look[places[rank[slots] > 0]] = look[at] = look[np.maximum(at - 1, 0)] = True
+        stays[at + 1] = False
         sequence[at] = symbol + which
-        sequence = np.delete(sequence, at + 1)
+        sequence, places = sequence[stays], np.flatnonzero(look[stays][:-1])
         rules.append(used)
         lengths = np.concatenate([lengths, lengths[used >> 32] + lengths[used & 0xFFFFFFFF]])
         symbol += len(used)
@@ -169,7 +190,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, words, end = encoder(vocabulary).encode, encoder(vocabulary).of_word, np.array([END_ID], "<u4").tobytes()
+        encode, end = encoder(vocabulary).encode, np.array([END_ID], "<u4").tobytes()
         part, number, start, held = 0, 0, 0, []
 
         def close() -> pa.RecordBatch:
@@ -190,7 +211,6 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
                 if size >= shard_ids:
                     yield close()
                     number, start, size, held = number + 1, start + size, 0, []
-        words.clear()
         if held:
             yield close()
 

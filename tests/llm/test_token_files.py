@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cadence.llm.common import tokenizer_file
+from cadence.llm.common import Memo, tokenizer_file
 from cadence.llm.token_files import (
     END_ID,
     VOCABULARY_FILE,
+    IdEncoder,
     ShardReader,
     build_grammar,
     document_token_files,
@@ -50,6 +51,14 @@ def test_words_encode_like_whole_texts(text):
     assert np.frombuffer(encoder().encode(text), "<u4").tolist() == tokenizer().encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_remembered_once_whatever_its_case_and_punctuation():
+    words = IdEncoder(tokenizer_file(VOCABULARY_FILE))
+    text = 'Thing, thing.\n"THING" thing'
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer().encode(text, add_special_tokens=False).ids
+    remembered = [w for memo in vars(words).values() if isinstance(memo, Memo) for w in memo]
+    assert sorted(remembered) == ['"', ",", ".", "thing"]
+
+
 def test_tables_are_read_back_in_order(spark, scratch_dir):
     rows = [(i * 7 % 101, f"Document {i}, it's about topic {i % 5}.\nIt repeats, it repeats.", 1) for i in range(101)]
     rows += [(500, None, None), (501, "", None), (502, "word " * 20_000, None), (503, "same", None), (503, "same", None)]
