@@ -81,7 +81,8 @@ def one_way_anova(
     present, and rows with other values are left out, though their series stays;
     without it the groups are the values observed.  F and p are null
     when fewer than two groups (or a missing level), no residual degrees of
-    freedom, or zero within-group variation.
+    freedom, or zero within-group variation.  F has 12 decimals: those behind them
+    depend on the order in which Spark adds the groups up.
     """
     x = F.col(measure).cast("double")
     if levels is not None:
@@ -103,7 +104,7 @@ def one_way_anova(
     need = k >= 2 if levels is None else k == len(levels)
     defined = need & (n > k) & (F.col("_ssw") > 0)
     d1, d2 = (k - 1).cast("double"), (n - k).cast("double")
-    f = F.when(defined, (F.col("_ssb") / d1) / (F.col("_ssw") / d2))
+    f = F.when(defined, F.round((F.col("_ssb") / d1) / (F.col("_ssw") / d2), 12))
     out = s.withColumn("f_stat", f).withColumn("p_value", f_upper_tail_p(F.col("f_stat"), d1, d2))
     return out.select(*by, "n_rows", "n_groups", "f_stat", "p_value")
 

@@ -115,7 +115,7 @@ s AS (SELECT listener_id, sum(n) AS n_rows, count(*)::INTEGER AS n_groups,
              sum(n * (m - grand) ^ 2) AS ssb, sum((n - 1) * v) AS ssw FROM gm GROUP BY listener_id)
 SELECT listener_id, n_rows, n_groups,
   CASE WHEN {need} AND n_rows > n_groups AND ssw > 0
-       THEN (ssb / (n_groups - 1)) / (ssw / (n_rows - n_groups)) END AS f_stat
+       THEN round((ssb / (n_groups - 1)) / (ssw / (n_rows - n_groups)), 12) END AS f_stat
 FROM s"""
 ANOVA_MONTH_STATISTICS_SQL = WITH_FEATURES + _ANOVA.format(group="month", where="", need="n_groups >= 2")
 ANOVA_DAY_OF_WEEK_STATISTICS_SQL = WITH_FEATURES + _ANOVA.format(

@@ -28,6 +28,14 @@ def test_anova_matches_hand_computation(spark):
     assert (r["n_rows"], r["n_groups"]) == (9, 3)
 
 
+def test_f_does_not_depend_on_the_order_of_sums(spark):
+    months = {1: [1, 1], 2: [2], 3: [1, 2], 5: [1, 2], 8: [2], 9: [1], 10: [1, 1, 2], 11: [1, 1], 12: [1, 1]}
+    for order in (sorted(months), sorted(months, reverse=True), [5, 9, 10, 11, 12, 1, 2, 3, 8]):
+        df = _days(spark, [("Monday", m, months[m]) for m in order])
+        for parts in (1, 2, 3, 4):
+            assert hypothesis.anova_month(df.repartition(parts)).first()["f_stat"] == 119 / 128
+
+
 def test_two_group_anova_is_pooled_t_squared(spark):
     a, b = [1, 2, 3, 4, 9], [2, 4, 6, 11]
     df = _days(spark, [("Monday", 1, a), ("Monday", 2, b)])
